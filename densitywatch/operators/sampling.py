@@ -178,14 +178,14 @@ def split_by_count(
     rows fails the job.
     """
     d = df.withColumn("_cls", F.col(label).cast("int"))
-    d = d.withColumn("_c", F.when(F.col("_cls") == 1, F.lit(cross.get(1, 0))).otherwise(F.lit(cross.get(0, 0))))
-    d = d.withColumn("_t", F.when(F.col("_cls") == 1, F.lit(test.get(1, 0))).otherwise(F.lit(test.get(0, 0))))
-    need = F.col("_c") + F.col("_t")
-    c1 = F.when(F.col("n") < need, F.raise_error(F.lit("split_by_count: a class has fewer rows than requested"))).otherwise(
-        F.col("_c")
-    )
-    d = rank_labels(d, ["_cls", "_c", "_t"], key, seed, [c1, need], ["cross", "test", "train"])
-    return d.drop("_cls", "_c", "_t")
+    d = d.withColumn("_ncross", F.when(F.col("_cls") == 1, F.lit(cross.get(1, 0))).otherwise(F.lit(cross.get(0, 0))))
+    d = d.withColumn("_ntest", F.when(F.col("_cls") == 1, F.lit(test.get(1, 0))).otherwise(F.lit(test.get(0, 0))))
+    need = F.col("_ncross") + F.col("_ntest")
+    c1 = F.when(
+        F.col("n") < need, F.raise_error(F.lit("split_by_count: a class has fewer rows than requested"))
+    ).otherwise(F.col("_ncross"))
+    d = rank_labels(d, ["_cls", "_ncross", "_ntest"], key, seed, [c1, need], ["cross", "test", "train"])
+    return d.drop("_cls", "_ncross", "_ntest")
 
 
 def stratified_sample_exact(

@@ -33,7 +33,7 @@ from densitywatch.sources.transfers import valid_rows
 MAX_RUN_GROUPS = 10_000
 
 # Raw column each feature is computed from.
-_RAW = {
+RAW_FEATURES = {
     "step": F.col("step").cast("double"),
     "type_code": type_code("txn_type").cast("double"),
     "amount": F.col("amount"),
@@ -44,7 +44,7 @@ _RAW = {
     "old_balance_dest": F.col("old_balance_dest"),
     "new_balance_dest": F.col("new_balance_dest"),
 }
-_RAW_SOURCE = {"type_code": "txn_type"}
+RAW_SOURCE_COLUMN = {"type_code": "txn_type"}
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class Detection:
 def needed_columns(features: Sequence[str]) -> list[str]:
     cols = ["txn_id", "txn_type", "is_fraud"]
     for f in features:
-        src = _RAW_SOURCE.get(f, f)
+        src = RAW_SOURCE_COLUMN.get(f, f)
         if src not in cols:
             cols.append(src)
     return cols
@@ -171,7 +171,7 @@ def with_features(rows: DataFrame, features: Sequence[str], powers: Column | boo
     p = F.lit(powers) if isinstance(powers, bool) else powers
     exprs = {}
     for f in features:
-        raw = _RAW[f]
+        raw = RAW_FEATURES[f]
         exprs[f] = F.when(p, powered(raw, EXPONENT_BY_FEATURE[f])).otherwise(raw)
     return rows.withColumns(exprs)
 
@@ -202,11 +202,13 @@ def detect(
     keys: Sequence[str] = (),
     tie: str = "last",
     materialize=True,
+    carry: Sequence[str] = (),
 ) -> Detection:
     """Evaluate a batch of run requests over clean rows; see the module docstring.
 
     ``keys`` name the run key columns (``run_id``, ``config_id``, ``txn_type``
-    or any key given in the request key values).
+    or any key given in the request key values). ``carry`` names columns of
+    ``clean`` to keep on every row (for example ``name_dest``).
 
     The de-duplicated rows with their features, which every later step reads,
     are checkpointed to the session's checkpoint folder (one eager write)
@@ -225,7 +227,9 @@ def detect(
     rows = clean.join(F.broadcast(spec), "txn_type")
     rows = with_features(rows, feats, F.col("_powers"))
     keep_cols = [f"keep_{f}" for f in feats]
-    rows = rows.select(*keys, "txn_id", "is_fraud", *feats, "_seed", "_tn", "_tf", "_cn", "_cf", "_exact", *keep_cols)
+    rows = rows.select(
+        *keys, "txn_id", "is_fraud", *carry, *feats, "_seed", "_tn", "_tf", "_cn", "_cf", "_exact", *keep_cols
+    )
     if materialize is True:
         rows = checkpointed(rows)
     elif materialize:
