@@ -32,18 +32,15 @@ from densitywatch.sources.transfers import valid_rows
 
 MAX_RUN_GROUPS = 10_000
 
-# Raw column each feature is computed from.
-RAW_FEATURES = {
-    "step": F.col("step").cast("double"),
-    "type_code": type_code("txn_type").cast("double"),
-    "amount": F.col("amount"),
-    "name_orig": account_code("name_orig"),
-    "old_balance_orig": F.col("old_balance_orig"),
-    "new_balance_orig": F.col("new_balance_orig"),
-    "name_dest": account_code("name_dest"),
-    "old_balance_dest": F.col("old_balance_dest"),
-    "new_balance_dest": F.col("new_balance_dest"),
-}
+def raw_feature(name: str) -> Column:
+    """The raw (unpowered) double value of a feature, computed from the record's columns."""
+    if name == "type_code":
+        return type_code("txn_type").cast("double")
+    if name in ("name_orig", "name_dest"):
+        return account_code(name)
+    return F.col(name).cast("double")
+
+
 RAW_SOURCE_COLUMN = {"type_code": "txn_type"}
 
 
@@ -171,7 +168,7 @@ def with_features(rows: DataFrame, features: Sequence[str], powers: Column | boo
     p = F.lit(powers) if isinstance(powers, bool) else powers
     exprs = {}
     for f in features:
-        raw = RAW_FEATURES[f]
+        raw = raw_feature(f)
         exprs[f] = F.when(p, powered(raw, EXPONENT_BY_FEATURE[f])).otherwise(raw)
     return rows.withColumns(exprs)
 

@@ -41,7 +41,7 @@ def model_expression(model_table: DataFrame, powers: bool = True) -> tuple[Colum
         if r["ignored"]:
             continue
         f = r["feature"]
-        raw = detection.RAW_FEATURES[f]
+        raw = detection.raw_feature(f)
         x = F.pow(raw, F.lit(EXPONENT_BY_FEATURE[f])) if powers and EXPONENT_BY_FEATURE[f] != 1.0 else raw
         m, v = float(r["mean"]), float(r["variance"])
         d = x - F.lit(m)
@@ -145,7 +145,7 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     small result is then unpivoted, so rows are never multiplied.
     """
     clean = tx.clean_transfers(load_transfers(spark, tables_dir))
-    raw = {f: detection.RAW_FEATURES[f] for f in FEATURES}
+    raw = {f: detection.raw_feature(f) for f in FEATURES}
     cols = []
     for f in FEATURES:
         cols.append(raw[f].alias(f"r__{f}"))

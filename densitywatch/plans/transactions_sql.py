@@ -130,3 +130,96 @@ FROM scored s, best b
 GROUP BY s.split, b.i, b.epsilon, b.f1
 """
 )
+
+CLASS_COUNTS = (
+    "WITH clean AS ("
+    + CLEAN_TRANSFERS
+    + """)
+SELECT coalesce(txn_type, 'ALL') AS txn_type,
+  count(*) FILTER (WHERE is_fraud = 0) AS normal,
+  count(*) FILTER (WHERE is_fraud = 1) AS fraud,
+  count(*) AS rows
+FROM clean GROUP BY ROLLUP (txn_type)
+"""
+)
+
+SPLIT_SIZES = (
+    _SPLIT
+    + """, names AS (SELECT unnest(['train', 'cross', 'test']) AS split)
+SELECT n.split,
+  count(s.txn_id) FILTER (WHERE s.is_fraud = 0) AS normal,
+  count(s.txn_id) FILTER (WHERE s.is_fraud = 1) AS fraud,
+  count(s.txn_id) AS rows
+FROM names n LEFT JOIN split s ON s.split = n.split
+GROUP BY n.split
+"""
+)
+
+FIT_GAUSSIAN_SAMPLE = (
+    _SCORED
+    + """
+SELECT * FROM (VALUES ('step', 0), ('old_balance_orig', 4), ('new_balance_orig', 5)) f(feature, position)
+JOIN (
+  SELECT 'step' AS feature, n, m1 AS mean, v1 AS variance, v1 <= tol AS ignored FROM flags
+  UNION ALL SELECT 'old_balance_orig', n, m2, v2, v2 <= tol FROM flags
+  UNION ALL SELECT 'new_balance_orig', n, m3, v3, v3 <= tol FROM flags
+) USING (feature)
+"""
+)
+
+SCORE_LOG_DENSITY = _SCORED + "SELECT txn_id, split, is_fraud, score FROM scored WHERE split <> 'train'"
+
+DETECTION_COUNTS = (
+    _SCORED
+    + """, names AS (SELECT unnest(['cross', 'test']) AS split)
+SELECT n.split,
+  count(s.txn_id) AS rows,
+  count(s.txn_id) FILTER (WHERE s.is_fraud = 1) AS frauds,
+  count(s.txn_id) FILTER (WHERE s.is_fraud = 1 AND s.score < b.epsilon) AS found,
+  count(s.txn_id) FILTER (WHERE s.score < b.epsilon) AS flagged,
+  count(s.txn_id) FILTER (WHERE s.is_fraud = 1 AND s.score > b.epsilon) AS missed,
+  count(s.txn_id) FILTER (WHERE s.is_fraud = 1 AND s.score = b.epsilon) AS frauds_at_threshold
+FROM names n CROSS JOIN best b LEFT JOIN scored s ON s.split = n.split
+GROUP BY n.split
+"""
+)
+
+# Cash-outs ranked per class in MD5 order of '42:' || txn_id; the sample takes
+# the first 20% of normal rows and 70% of frauds.
+_SAMPLE = (
+    """
+WITH clean AS ("""
+    + CLEAN_TRANSFERS
+    + """), ranked AS (
+  SELECT txn_id, is_fraud,
+    row_number() OVER (PARTITION BY is_fraud ORDER BY md5('42:' || CAST(txn_id AS VARCHAR)), txn_id) AS r,
+    count(*) OVER (PARTITION BY is_fraud) AS n,
+    CAST(('0x' || substr(md5('42:' || CAST(txn_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0e0 AS u,
+    CASE WHEN is_fraud = 1 THEN 0.7e0 ELSE 0.2e0 END AS share
+  FROM clean WHERE txn_type = 'CASH_OUT'
+)"""
+)
+
+STRATIFIED_SAMPLE_EXACT = _SAMPLE + "SELECT txn_id, is_fraud FROM ranked WHERE r <= floor(share * n)"
+
+SAMPLE_REMAINDER = _SAMPLE + "SELECT txn_id, is_fraud FROM ranked WHERE r > floor(share * n)"
+
+STRATIFIED_SAMPLE_BERNOULLI = _SAMPLE + "SELECT txn_id, is_fraud FROM ranked WHERE u < floor(share * n) / n"
+
+ENCODE_ACCOUNT_ID = (
+    "WITH clean AS ("
+    + CLEAN_TRANSFERS
+    + """)
+SELECT txn_id, CAST(translate(name_orig, 'CM', '12') AS DOUBLE) AS orig_code,
+  CAST(translate(name_dest, 'CM', '12') AS DOUBLE) AS dest_code
+FROM clean
+"""
+)
+
+ENCODE_TRANSACTION_TYPE = """
+SELECT DISTINCT txn_id,
+  CASE upper(regexp_replace(txn_type, '^\\s+|\\s+$', '', 'g'))
+    WHEN 'PAYMENT' THEN 1 WHEN 'TRANSFER' THEN 2 WHEN 'CASH_OUT' THEN 3
+    WHEN 'DEBIT' THEN 4 WHEN 'CASH_IN' THEN 5 END AS type_code
+FROM transfers
+"""
