@@ -23,9 +23,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from densitywatch.functions.hashing import hash_order, uniform_draw
-from densitywatch.session import small_table
+from densitywatch.session import bounded_collect
 
 SPLITS = ["train", "cross", "test"]
 _BUCKET_DIGITS = 4
@@ -58,7 +59,8 @@ def rank_labels(
 
     ``df`` is read three times (histogram, cut buckets, labelling); callers
     should pass a materialised table. Two small jobs run here: one returns
-    the cut buckets, one the cut keys, both bounded by groups x cuts rows.
+    the cut buckets, one the cut keys, both bounded by groups x cuts rows;
+    the per-group cut table is assembled from them on the Spark driver.
     """
     group_cols = list(group_cols)
     d = df.withColumn("_h", hash_order(key, seed)).withColumn("_key", F.col(key))
@@ -89,32 +91,58 @@ def rank_labels(
             )
         ).alias("_j", "_inner"),
     ).filter(F.col("_inner").isNotNull() | (F.col("_j") == 0) & (F.col("_cum") == F.col("n")))
-    loc_rows = small_table(located)
-    groups = small_table(loc_rows.select(*group_cols, "n", *[f"_cut{j}" for j in range(ncut)]).distinct())
-    targets = loc_rows.filter(F.col("_inner").isNotNull()).select(*group_cols, "_b", "_j", "_inner")
+    loc_rows = bounded_collect(located)
+    schema = d.select(*group_cols).schema
 
-    # Rank only the rows of the located buckets to find the key at each cut.
-    in_bucket = d.select(*group_cols, "_b", "_h", "_key").join(F.broadcast(targets), group_cols + ["_b"])
-    order = Window.partitionBy(*group_cols, "_j").orderBy("_h", "_key")
-    cut_keys = small_table(
-        in_bucket.withColumn("_r", F.row_number().over(order))
-        .filter(F.col("_r") == F.col("_inner"))
-        .select(*group_cols, "_j", "_h", "_key")
-    )
+    groups = {}
+    targets = []
+    for r in loc_rows:
+        g = tuple(r[c] for c in group_cols)
+        groups[g] = (r["n"], [r[f"_cut{j}"] for j in range(ncut)])
+        if r["_inner"] is not None:
+            targets.append((*g, r["_b"], r["_j"], r["_inner"]))
 
-    table = groups
-    for j in range(ncut):
-        kj = cut_keys.filter(F.col("_j") == j).select(
-            *group_cols, F.col("_h").alias(f"_kh{j}"), F.col("_key").alias(f"_kk{j}")
-        )
-        table = table.join(kj, group_cols, "left").withColumn(
-            f"_kind{j}",
-            F.when(F.col(f"_cut{j}") <= 0, F.lit("none"))
-            .when(F.col(f"_cut{j}") >= F.col("n"), F.lit("all"))
-            .otherwise(F.lit("key")),
+    # Rank only the rows of the located buckets to find the key at each cut.
+    found = {}
+    if targets:
+        tschema = T.StructType(
+            list(schema.fields)
+            + [
+                T.StructField("_b", T.StringType()),
+                T.StructField("_j", T.IntegerType()),
+                T.StructField("_inner", T.LongType()),
+            ]
         )
-    keep = [c for c in table.columns if c.startswith(("_kh", "_kk", "_kind"))]
-    table = small_table(table.select(*group_cols, *keep))
+        target_df = d.sparkSession.createDataFrame(targets, tschema)
+        in_bucket = d.select(*group_cols, "_b", "_h", "_key").join(F.broadcast(target_df), group_cols + ["_b"])
+        order = Window.partitionBy(*group_cols, "_j").orderBy("_h", "_key")
+        keys = in_bucket.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == F.col("_inner"))
+        for r in bounded_collect(keys.select(*group_cols, "_j", "_h", "_key")):
+            found[(tuple(r[c] for c in group_cols), r["_j"])] = (r["_h"], r["_key"])
+
+    # One row per group: for each cut, "none" (nothing before it), "all" or the key at the cut.
+    key_type = d.schema["_key"].dataType
+    fields = list(schema.fields)
+    for j in range(ncut):
+        fields += [
+            T.StructField(f"_kind{j}", T.StringType()),
+            T.StructField(f"_kh{j}", T.StringType()),
+            T.StructField(f"_kk{j}", key_type),
+        ]
+    table_rows = []
+    for g, (n, cut_vals) in groups.items():
+        row = list(g)
+        for j, c in enumerate(cut_vals):
+            if c <= 0:
+                row += ["none", None, None]
+            elif c >= n:
+                row += ["all", None, None]
+            else:
+                h, k = found[(g, j)]
+                row += ["key", h, k]
+        table_rows.append(row)
+    table = d.sparkSession.createDataFrame(table_rows, T.StructType(fields))
+    keep = [f.name for f in fields[len(schema.fields):]]
 
     labelled = d.join(F.broadcast(table), group_cols)
     passed = sum((_after_cut(j).cast("int") for j in range(ncut)), F.lit(0))

@@ -4,8 +4,9 @@ Candidates are ``lo + i x step`` with ``step = (hi - lo) / 1000`` over the
 range of cross scores. A row counts as positive at candidate i when its score
 is <= epsilon_i. Rather than comparing every row with every candidate, each
 row is given the index of the first candidate that covers it; counts per
-index and running sums over the (at most 1,001-row) grid give tp and fp for
-all candidates in two passes over the scores, whatever the grid size.
+index (one aggregate) and running sums over the at most 1,001 candidates give
+tp and fp for all of them in two passes over the scores (range, then counts),
+whatever the grid size.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from densitywatch.operators.gaussian import join_small
+from densitywatch.session import bounded_collect
 
 GRID_STEPS = 1000
 
@@ -67,44 +70,107 @@ def f1_expr(tp: Column, fp: Column, fn: Column) -> Column:
     return F.when(tp == 0, F.lit(0.0)).otherwise((F.lit(2.0) * tp) / (F.lit(2.0) * tp + fp + fn))
 
 
-def threshold_curve(
+CURVE_SCHEMA = T.StructType(
+    [
+        T.StructField("i", T.IntegerType()),
+        T.StructField("epsilon", T.DoubleType()),
+        T.StructField("tp", T.LongType()),
+        T.StructField("fp", T.LongType()),
+        T.StructField("fn", T.LongType()),
+        T.StructField("precision", T.DoubleType()),
+        T.StructField("recall", T.DoubleType()),
+        T.StructField("f1", T.DoubleType()),
+    ]
+)
+BEST_FIELDS = ["best_i", "epsilon", "f1", "tp", "fp", "fn"]
+
+
+def _f1(tp: int, fp: int, fn: int) -> float:
+    return 0.0 if tp == 0 else (2.0 * tp) / (2.0 * tp + fp + fn)
+
+
+def threshold_sweep(
     df: DataFrame,
     keys: Sequence[str] = (),
     score: str = "score",
     label: str = "is_fraud",
     inclusive: bool = False,
     rng: DataFrame | None = None,
-) -> DataFrame:
-    """For every candidate: tp, fp (score <= epsilon), fn (frauds above it), precision, recall, F1.
-
-    ``rng`` may pass an already computed :func:`score_range` of ``df``.
+    tie: str = "last",
+) -> tuple[DataFrame, DataFrame]:
+    """The threshold curve and the best candidate of every group, as two small local tables.
+
+    One Spark aggregate counts positives and negatives per (group, first
+    covering candidate) over all rows; that table has at most 1,001 rows per
+    group, so the running sums over the grid and the choice of the best
+    candidate are done on the Spark driver, with the same double arithmetic
+    as :func:`threshold_grid`. ``rng`` may pass an already computed
+    :func:`score_range`.
     """
     keys = list(keys)
+    spark = df.sparkSession
     rng = score_range(df, keys, score, label) if rng is None else rng
-    grid = threshold_grid(rng, keys, inclusive)
-    bounds = rng.select(*keys, "lo", "hi")
-    idx = join_small(df.select(*keys, score, label), bounds, keys).withColumn("_j", _first_covering(F.col(score)))
-    counts = idx.groupBy(*keys, "_j").agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
+    ranges = bounded_collect(rng)
+    idx = join_small(df.select(*keys, score, label), rng.select(*keys, "lo", "hi"), keys)
+    idx = idx.withColumn("_j", _first_covering(F.col(score)))
+    counts = bounded_collect(
+        idx.groupBy(*keys, "_j").agg(
+            F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
+        )
     )
-    counts = counts.withColumnRenamed("_j", "i").withColumn("i", F.col("i").cast("int"))
-    curve = join_small(grid.join(counts, keys + ["i"], "left"), rng.select(*keys, "frauds"), keys)
-    running = Window.partitionBy(*keys).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    tp = F.sum(F.coalesce(F.col("_pos"), F.lit(0))).over(running)
-    fp = F.sum(F.coalesce(F.col("_neg"), F.lit(0))).over(running)
-    curve = curve.withColumn("tp", tp.cast("long")).withColumn("fp", fp.cast("long"))
-    curve = curve.withColumn("fn", (F.col("frauds") - F.col("tp")).cast("long"))
-    return curve.select(
-        *keys,
-        "i",
-        "epsilon",
-        "tp",
-        "fp",
-        "fn",
-        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")).alias("precision"),
-        F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double")).alias("recall"),
-        f1_expr(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1"),
+    per_group: dict = {}
+    for r in counts:
+        per_group.setdefault(tuple(r[k] for k in keys), {})[r["_j"]] = (r["_pos"], r["_neg"])
+    n_cand = GRID_STEPS + 1 if inclusive else GRID_STEPS
+    key_fields = [rng.schema[k] for k in keys]
+    curve_rows, best_rows = [], []
+    for g in ranges:
+        gk = tuple(g[k] for k in keys)
+        lo, hi, frauds = g["lo"], g["hi"], g["frauds"]
+        size = 1 if hi == lo else n_cand
+        step = (hi - lo) / float(GRID_STEPS)
+        buckets = per_group.get(gk, {})
+        tp = fp = 0
+        best = None
+        for i in range(size):
+            pos, neg = buckets.get(i, (0, 0))
+            tp += pos
+            fp += neg
+            fn = frauds - tp
+            eps = lo + float(i) * step
+            f1 = _f1(tp, fp, fn)
+            prec = tp / (tp + fp) if tp + fp else None
+            rec = tp / (tp + fn) if tp + fn else None
+            curve_rows.append((*gk, i, eps, tp, fp, fn, prec, rec, f1))
+            better = best is None or f1 > best[2] or (f1 == best[2] and tie == "last")
+            if better:
+                best = (i, eps, f1, tp, fp, fn)
+        best_rows.append((*gk, *best))
+    curve = spark.createDataFrame(curve_rows, T.StructType(key_fields + list(CURVE_SCHEMA.fields)))
+    best_schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("best_i", T.IntegerType()),
+            T.StructField("epsilon", T.DoubleType()),
+            T.StructField("f1", T.DoubleType()),
+            T.StructField("tp", T.LongType()),
+            T.StructField("fp", T.LongType()),
+            T.StructField("fn", T.LongType()),
+        ]
     )
+    return curve, spark.createDataFrame(best_rows, best_schema)
+
+
+def threshold_curve(
+    df: DataFrame,
+    keys: Sequence[str] = (),
+    score: str = "score",
+    label: str = "is_fraud",
+    inclusive: bool = False,
+    rng: DataFrame | None = None,
+) -> DataFrame:
+    """For every candidate: tp, fp (score <= epsilon), fn (frauds above it), precision, recall, F1."""
+    return threshold_sweep(df, keys, score, label, inclusive, rng)[0]
 
 
 def best_threshold(curve: DataFrame, keys: Sequence[str] = (), tie: str = "last") -> DataFrame:

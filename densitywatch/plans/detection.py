@@ -247,8 +247,7 @@ def detect(
     scored = gaussian.score_log_density(split_rows.drop(*keep_cols), model, feats, keys)
     cross = scored.filter(F.col("split") == "cross")
     rng = small_table(threshold.score_range(cross, keys))
-    curve = threshold.threshold_curve(cross, keys, rng=rng)
-    best = small_table(threshold.best_threshold(curve, keys, tie=tie))
+    curve, best = threshold.threshold_sweep(cross, keys, rng=rng, tie=tie)
     counts = evaluate.detection_counts(scored, best, keys, splits=("train", "cross", "test"))
     return Detection(keys, feats, split_rows, model, scored, curve, best, counts, spec)
 

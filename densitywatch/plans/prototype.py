@@ -83,8 +83,7 @@ def density_run(
     scored = gaussian.score_density(rows, model, feats)
     cv = scored.filter(F.col("split") == "cross")
     rng = small_table(threshold.score_range(cv, score="density"))
-    curve = threshold.threshold_curve(cv, score="density", inclusive=True, rng=rng)
-    best = threshold.best_threshold(curve, tie="first")
+    _, best = threshold.threshold_sweep(cv, score="density", inclusive=True, rng=rng, tie="first")
     frauds = rng.select("frauds")
     # With no frauds in cross the threshold is 0 and no candidate is chosen.
     best = small_table(

@@ -132,8 +132,8 @@ def preset_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     dens = gaussian.score_density(rows, model_b, feats)
     cross = dens.filter(F.col("split") == "cross")
     rng = small_table(threshold.score_range(cross, score="density"))
-    curve = threshold.threshold_curve(cross, score="density", inclusive=True, rng=rng)
-    best_b = small_table(threshold.best_threshold(curve, tie="first").select(F.col("epsilon").alias("eps_b")))
+    _, best_b = threshold.threshold_sweep(cross, score="density", inclusive=True, rng=rng, tie="first")
+    best_b = best_b.select(F.col("epsilon").alias("eps_b"))
     a = det.scored.select("txn_id", "score")
     eps_a = det.best.select(F.col("epsilon").alias("eps_a"))
     both = gaussian.join_small(gaussian.join_small(dens.join(a, "txn_id"), eps_a, []), best_b, [])

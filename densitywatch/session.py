@@ -63,6 +63,19 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if n <= limit else df
 
 
+def bounded_collect(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> list:
+    """Rows of a result whose size is bounded by the request, never row-level data; more than ``limit`` fails.
+
+    The bound holds by construction (one row per group, cut or candidate), so
+    a plain collect is used; a limit would make Spark scan partitions in
+    several incremental jobs.
+    """
+    rows = df.collect()
+    if len(rows) > limit:
+        raise ValueError(f"expected at most {limit} rows in a per-group result, got more")
+    return rows
+
+
 def small_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute a small per-group result once and keep it as a local table.
 
@@ -71,17 +84,18 @@ def small_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     ``limit`` rows is an error. Later plans read the local copy instead of
     re-deriving it, which keeps them shallow.
     """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows in a per-group result, got more")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    return df.sparkSession.createDataFrame(bounded_collect(df, limit), df.schema)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the reliable checkpoint folder and read it from there.
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
 
     This cuts the lineage: later passes neither recompute the work before it
-    nor depend on shuffle files of executors that may be lost.
+    nor depend on shuffle files of executors that may be lost. Unlike
+    ``DataFrame.checkpoint``, which runs its input twice (once for the action,
+    once to write), this is a single job, and later reads are columnar scans
+    with column pruning and filter pushdown.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
