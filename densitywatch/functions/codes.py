@@ -14,10 +14,14 @@ RECORD_TYPES = ["PAYMENT", "TRANSFER", "CASH_OUT", "DEBIT", "CASH_IN"]
 ACCOUNT_PATTERN = r"^[CM][0-9]+$"
 
 
+# ASCII white space removed around type names: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def clean_type(col: Column | str) -> Column:
     """Type name with surrounding white space removed, upper-cased."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def type_code(col: Column | str, strict: bool = False) -> Column:

@@ -13,8 +13,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from densitywatch.operators.gaussian import join_small
+from densitywatch.session import bounded_collect
 
 
 def flag_anomalies(scored: DataFrame, best: DataFrame, keys: Sequence[str] = (), score: str = "score") -> DataFrame:
@@ -40,8 +42,9 @@ def detection_counts(
 ) -> DataFrame:
     """Per group and split: rows, frauds, found, flagged, missed and frauds_at_threshold.
 
-    Every split in ``splits`` gets a row for every group in ``best``, zeros
-    when it is empty.
+    One aggregate over the scored rows; every split in ``splits`` gets a row
+    for every group in ``best`` (zeros when empty). The result has at most
+    groups x splits rows and is assembled on the Spark driver.
     """
     keys = list(keys)
     d = join_small(scored.filter(F.col("split").isin(list(splits))), best.select(*keys, "epsilon"), keys)
@@ -55,9 +58,19 @@ def detection_counts(
         F.count_if(fraud & (s > e)).alias("missed"),
         F.count_if(fraud & (s == e)).alias("frauds_at_threshold"),
     )
-    frame = _all_splits(best.select(*keys), keys, splits)
-    out = frame.join(counts, keys + ["split"], "left")
-    return out.select(*keys, "split", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS])
+    got = {(tuple(r[k] for k in keys), r["split"]): r for r in bounded_collect(counts)}
+    groups = [tuple(r[k] for k in keys) for r in bounded_collect(best.select(*keys))] if keys else [()]
+    rows = []
+    for g in groups:
+        for sp in splits:
+            r = got.get((g, sp))
+            rows.append((*g, sp, *[int(r[c]) if r is not None else 0 for c in COUNT_COLUMNS]))
+    schema = T.StructType(
+        [best.schema[k] for k in keys]
+        + [T.StructField("split", T.StringType())]
+        + [T.StructField(c, T.LongType()) for c in COUNT_COLUMNS]
+    )
+    return scored.sparkSession.createDataFrame(rows, schema)
 
 
 def split_sizes(split_rows: DataFrame, keys: Sequence[str] = (), label: str = "is_fraud", groups=None) -> DataFrame:

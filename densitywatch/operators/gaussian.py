@@ -21,20 +21,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from densitywatch.session import attach
+
 LOG_2PI = math.log(2.0 * math.pi)
 IGNORE_TOLERANCE = 2.0**-52
 
 
 def join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a small per-group table (one row per group) to every row by broadcast.
+    """Attach a small per-group table (one row per group) to every row of its group.
 
     The small side holds one row per group of a run request, so its size is
-    bounded by the request, not by the data.
+    bounded by the request, not by the data; see :func:`densitywatch.session.attach`.
     """
-    keys = list(keys)
-    if keys:
-        return df.join(F.broadcast(small), keys)
-    return df.join(F.broadcast(small), how="inner")
+    return attach(df, small, keys)
 
 
 def fit_gaussian(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from densitywatch.functions.hashing import hash_order, uniform_draw
-from densitywatch.session import bounded_collect
+from densitywatch.session import attach, bounded_collect
 
 SPLITS = ["train", "cross", "test"]
 _BUCKET_DIGITS = 4
@@ -105,16 +105,22 @@ def rank_labels(
     # Rank only the rows of the located buckets to find the key at each cut.
     found = {}
     if targets:
-        tschema = T.StructType(
+        per_bucket = {}
+        for *g, b, j, inner in targets:
+            per_bucket.setdefault((*g, b), []).append((j, inner))
+        bschema = T.StructType(
             list(schema.fields)
             + [
                 T.StructField("_b", T.StringType()),
-                T.StructField("_j", T.IntegerType()),
-                T.StructField("_inner", T.LongType()),
+                T.StructField("_js", T.ArrayType(T.IntegerType())),
+                T.StructField("_inners", T.ArrayType(T.LongType())),
             ]
         )
-        target_df = d.sparkSession.createDataFrame(targets, tschema)
-        in_bucket = d.select(*group_cols, "_b", "_h", "_key").join(F.broadcast(target_df), group_cols + ["_b"])
+        brows = [(*k, [j for j, _ in v], [i for _, i in v]) for k, v in per_bucket.items()]
+        in_bucket = attach(d.select(*group_cols, "_b", "_h", "_key"), (bschema, brows), group_cols + ["_b"])
+        in_bucket = in_bucket.select(
+            *group_cols, "_h", "_key", F.explode(F.arrays_zip("_js", "_inners")).alias("_t")
+        ).select(*group_cols, "_h", "_key", F.col("_t._js").alias("_j"), F.col("_t._inners").alias("_inner"))
         order = Window.partitionBy(*group_cols, "_j").orderBy("_h", "_key")
         keys = in_bucket.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") == F.col("_inner"))
         for r in bounded_collect(keys.select(*group_cols, "_j", "_h", "_key")):
@@ -141,10 +147,8 @@ def rank_labels(
                 h, k = found[(g, j)]
                 row += ["key", h, k]
         table_rows.append(row)
-    table = d.sparkSession.createDataFrame(table_rows, T.StructType(fields))
     keep = [f.name for f in fields[len(schema.fields):]]
-
-    labelled = d.join(F.broadcast(table), group_cols)
+    labelled = attach(d, (T.StructType(fields), table_rows), group_cols)
     passed = sum((_after_cut(j).cast("int") for j in range(ncut)), F.lit(0))
     label_arr = F.array(*[F.lit(x) for x in labels])
     labelled = labelled.withColumn(out, F.element_at(label_arr, passed + 1))

@@ -27,7 +27,7 @@ from densitywatch.functions.codes import RECORD_TYPES, account_code, type_code
 from densitywatch.functions.hashing import uniform_draw
 from densitywatch.functions.powers import DEFAULT_SKIP, EXPONENT_BY_FEATURE, FEATURES, kept_positions, powered
 from densitywatch.operators import evaluate, gaussian, sampling, threshold
-from densitywatch.session import checkpointed, small_table
+from densitywatch.session import LITERAL_ROW_LIMIT, checkpointed, small_table
 from densitywatch.sources.transfers import valid_rows
 
 MAX_RUN_GROUPS = 10_000
@@ -163,6 +163,27 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
     return spark.createDataFrame(rows, schema)
 
 
+def expand_runs(clean: DataFrame, spec: DataFrame) -> DataFrame:
+    """One copy of each row per run that uses its type, with that run's settings.
+
+    The request table is small and known on the Spark driver: up to
+    ``LITERAL_ROW_LIMIT`` rows it is embedded as a literal array and each row
+    picks its runs with a filter and an explode, a narrow step with no join;
+    a larger table is broadcast.
+    """
+    rows = spec.collect()
+    if len(rows) > LITERAL_ROW_LIMIT:
+        return clean.join(F.broadcast(spec), "txn_type")
+    fields = spec.schema.fields
+    runs = F.array(
+        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
+    )
+    mine = F.filter(runs, lambda x: x["txn_type"] == F.col("txn_type"))
+    out = clean.withColumn("_run", F.explode(mine))
+    others = [f.name for f in fields if f.name != "txn_type"]
+    return out.select(*clean.columns, *[F.col("_run")[c].alias(c) for c in others])
+
+
 def with_features(rows: DataFrame, features: Sequence[str], powers: Column | bool = True) -> DataFrame:
     """Add one double column per feature: the raw value, raised to its exponent when ``powers``."""
     p = F.lit(powers) if isinstance(powers, bool) else powers
@@ -221,7 +242,7 @@ def detect(
     reqs = [r for _, r in requests]
     feats = union_features(reqs)
     spec = request_table(spark, requests, keys)
-    rows = clean.join(F.broadcast(spec), "txn_type")
+    rows = expand_runs(clean, spec)
     rows = with_features(rows, feats, F.col("_powers"))
     keep_cols = [f"keep_{f}" for f in feats]
     rows = rows.select(
