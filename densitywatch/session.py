@@ -101,48 +101,33 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Per-group tables up to this many rows are attached as literals; larger ones by broadcast join.
+# Request tables up to this many rows are embedded in plans as literals; larger ones are joined.
 LITERAL_ROW_LIMIT = 256
 
 
 def attach(df: DataFrame, small, keys, columns=None) -> DataFrame:
     """Add the columns of a small per-group table to the rows of their group (inner-join semantics).
 
-    ``small`` is a DataFrame or already collected rows with one row per value
-    of ``keys`` (no keys: one row for all). Up to ``LITERAL_ROW_LIMIT`` rows
-    are embedded in the plan as literal values (a literal map from the key to
-    the values when there are keys), so no join or broadcast job runs; a
-    larger table is broadcast after its size has been checked.
+    ``small`` is a DataFrame or ``(schema, rows)`` with one row per value of
+    ``keys``, at most ``BROADCAST_ROW_LIMIT`` rows. With no keys the single
+    row is embedded in the plan as literal values, so no join runs; with keys
+    the table is broadcast to a hash join, its size checked beforehand.
     """
-    from pyspark.sql import types as T
-
     keys = list(keys)
     if isinstance(small, DataFrame):
         schema = small.schema
         rows = bounded_collect(small)
     else:
         schema, rows = small
-    rows = [r.asDict() if hasattr(r, "asDict") else dict(zip(schema.names, r)) for r in rows]
+        if len(rows) > BROADCAST_ROW_LIMIT:
+            raise ValueError(f"expected at most {BROADCAST_ROW_LIMIT} rows in a per-group table")
     cols = [c for c in (columns or schema.names) if c not in keys]
     types = {f.name: f.dataType for f in schema.fields}
-    if len(rows) > LITERAL_ROW_LIMIT:
+    if keys:
         table = df.sparkSession.createDataFrame(rows, schema).select(*keys, *cols)
-        return df.join(F.broadcast(table), keys) if keys else df.join(F.broadcast(table), how="inner")
-
-    def lit(v, t):
-        return F.lit(v).cast(t) if not isinstance(t, (T.ArrayType, T.StructType, T.MapType)) else F.lit(v)
-
-    if not keys:
-        if not rows:
-            return df.filter(F.lit(False)).select("*", *[F.lit(None).cast(types[c]).alias(c) for c in cols])
-        r = rows[0]
-        return df.select("*", *[lit(r[c], types[c]).alias(c) for c in cols])
+        return df.join(F.broadcast(table), keys)
     if not rows:
         return df.filter(F.lit(False)).select("*", *[F.lit(None).cast(types[c]).alias(c) for c in cols])
-    pairs = []
-    for r in rows:
-        pairs.append(F.struct(*[lit(r[k], types[k]).alias(k) for k in keys]))
-        pairs.append(F.struct(*[lit(r[c], types[c]).alias(c) for c in cols]))
-    lookup = F.create_map(*pairs)[F.struct(*[F.col(k).cast(types[k]).alias(k) for k in keys])]
-    out = df.withColumn("_attached", lookup).filter(F.col("_attached").isNotNull())
-    return out.select(*[c for c in df.columns], *[F.col("_attached")[c].alias(c) for c in cols])
+    r = rows[0]
+    r = r.asDict() if hasattr(r, "asDict") else dict(zip(schema.names, r))
+    return df.select("*", *[F.lit(r[c]).cast(types[c]).alias(c) for c in cols])
