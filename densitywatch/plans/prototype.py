@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from densitywatch.functions.powers import NUMERIC_EXPONENTS, NUMERIC_FEATURES, powered
 from densitywatch.operators import evaluate, gaussian, pca, sampling, threshold
-from densitywatch.session import checkpointed, small_table
+from densitywatch.session import checkpointed, new_work_dir, small_table
+from densitywatch.sources.reports import write_table
 from densitywatch.sources.tables import read_table
 
 # Share of each class drawn for cross-validation and again for test when no
@@ -97,10 +98,17 @@ def density_run(
     return DensityRun(rows, scored, model, best, flagged)
 
 
-def detect_density(spark: SparkSession, tables_dir: str, powers: bool = False) -> DataFrame:
-    """One row: best_i, epsilon, cross F1, outcome counts, diff and training rows below epsilon."""
+def detect_density(spark: SparkSession, tables_dir: str, powers: bool = False, out_dir: str | None = None) -> DataFrame:
+    """One row: best_i, epsilon, cross F1, outcome counts, diff and training rows below epsilon.
+
+    The quarantined prototype rows and every row's outcome label are written
+    under ``out_dir`` (a new folder under the work root by default).
+    """
     run = density_run(spark, tables_dir, powers)
-    out = evaluate.classify_outcomes(run.flagged)
+    target = out_dir or new_work_dir(spark, "density-run")
+    write_table(numeric_rejects(spark, tables_dir), target + "/quarantine")
+    write_table(evaluate.classify_outcomes(run.flagged).select("row_id", "split", "outcome", "outcome_code"), target + "/outcomes")
+    out = spark.read.parquet(target + "/outcomes").join(run.flagged.select("row_id", "flagged"), "row_id")
     rec = evaluate.outcome_reconciliation(out)
     below = run.flagged.agg(F.count_if((F.col("split") == "train") & F.col("flagged")).alias("train_below"))
     b = run.best.select("best_i", "epsilon", F.col("f1").alias("cross_f1"))

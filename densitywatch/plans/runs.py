@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densitywatch.functions.codes import RECORD_TYPES
-from densitywatch.operators import gaussian, threshold
+from densitywatch.operators import evaluate, gaussian, threshold
 from densitywatch.plans import detection
 from densitywatch.plans.detection import RunRequest
 from densitywatch.plans.transactions import load_transfers
@@ -31,9 +31,17 @@ def repeated_detection(spark: SparkSession, tables_dir: str, runs: int = REPEATE
     return detection.detect(clean, [({}, req)], keys=["run_id"])
 
 
-def detect_repeated_runs(spark: SparkSession, tables_dir: str, runs: int = REPEATED_RUNS) -> DataFrame:
-    """Counts per (run, split) for repeated runs with fresh splits; no averaging."""
-    return repeated_detection(spark, tables_dir, runs).report()
+def detect_repeated_runs(
+    spark: SparkSession, tables_dir: str, runs: int = REPEATED_RUNS, out_dir: str | None = None
+) -> DataFrame:
+    """Counts per (run, split) for repeated runs with fresh splits; no averaging.
+
+    One report per run is written under ``out_dir`` (partitioned by run_id).
+    """
+    det = repeated_detection(spark, tables_dir, runs)
+    out = out_dir or new_work_dir(spark, "repeated-runs")
+    write_partitioned(detection.run_summary(det), out + "/reports", ["run_id"])
+    return det.report()
 
 
 def repeated_run_stats(spark: SparkSession, tables_dir: str, runs: int = REPEATED_RUNS) -> DataFrame:
@@ -71,9 +79,15 @@ def config_detection(spark: SparkSession, tables_dir: str, only: list[int] | Non
     return detection.detect(clean, pairs, keys=["config_id", "run_id"], carry=carry)
 
 
-def run_from_config(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts per (config, run, split) for every valid request of the settings table."""
-    return config_detection(spark, tables_dir).report()
+def run_from_config(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Counts per (config, run, split) for every valid request of the settings table.
+
+    Requests are checked first and rejections recorded; reports are written
+    per (config, run) and a rerun skips those already written.
+    """
+    out = report_dir or new_work_dir(spark, "config-runs")
+    rep = run_configs_to_reports(spark, tables_dir, out)
+    return rep.select("config_id", "run_id", "split", *evaluate.COUNT_COLUMNS, "best_i", "epsilon", "cross_f1")
 
 
 def validate_run_configs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from densitywatch.operators import evaluate, features, gaussian, sampling, thres
 from densitywatch.plans import detection
 from densitywatch.plans.detection import RunRequest
 from densitywatch.sources import transfers as tx
+from densitywatch.schemas import TRANSFERS
+from densitywatch.session import new_work_dir
+from densitywatch.sources.reports import write_partitioned, write_table
 from densitywatch.sources.tables import read_table
 
 DEFAULT = RunRequest()
@@ -25,9 +28,17 @@ def load_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "transfers")
 
 
-def clean_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validated, de-duplicated transaction table every detection job reads."""
-    return tx.clean_transfers(load_transfers(spark, tables_dir))
+def clean_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the validated, de-duplicated transaction table (and the quarantine) and read it back.
+
+    The clean table is what every detection job reads; invalid records go to
+    ``<out_dir>/quarantine`` with the first rule they break.
+    """
+    out = out_dir or new_work_dir(spark, "clean-transfers")
+    raw = load_transfers(spark, tables_dir)
+    write_table(tx.validate_transfers(raw), out + "/quarantine")
+    write_table(tx.clean_transfers(raw), out + "/clean")
+    return spark.read.schema(TRANSFERS).parquet(out + "/clean")
 
 
 def validate_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,17 +70,17 @@ def encode_account_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean transactions in the all-numeric ten-column layout (no type field)."""
-    return features.numeric_layout(clean_transfers(spark, tables_dir))
+    return features.numeric_layout(tx.clean_transfers(load_transfers(spark, tables_dir)))
 
 
 def power_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine numeric fields of every clean transaction raised to their exponents."""
-    return features.power_transform(clean_transfers(spark, tables_dir))
+    return features.power_transform(tx.clean_transfers(load_transfers(spark, tables_dir)))
 
 
 def assemble_labeled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean transaction's label with its vector of nine powered features."""
-    return features.assemble_labeled_features(features.power_transform(clean_transfers(spark, tables_dir)))
+    return features.assemble_labeled_features(features.power_transform(tx.clean_transfers(load_transfers(spark, tables_dir))))
 
 
 def select_features(spark: SparkSession, tables_dir: str, skip: list[int] | None = None) -> DataFrame:
@@ -146,14 +157,33 @@ def default_detection(spark: SparkSession, tables_dir: str, request: RunRequest
     return detection.detect(clean, [({}, request)], keys=[], tie=tie)
 
 
-def detect_log_density(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship run: cash-outs split, Gaussian fitted, threshold tuned; counts per split."""
-    return default_detection(spark, tables_dir).report()
+def run_and_save(spark: SparkSession, tables_dir: str, request: RunRequest, out_dir: str | None) -> DataFrame:
+    """Run one request and save its outputs: quarantine, model table and run report (partitioned by run).
+
+    Returns the counts per split with the chosen threshold.
+    """
+    out = out_dir or new_work_dir(spark, "detection")
+    write_table(tx.validate_transfers(load_transfers(spark, tables_dir)), out + "/quarantine")
+    det = default_detection(spark, tables_dir, request)
+    write_table(model_with_threshold(det), out + "/model")
+    summary = detection.run_summary(det).select(F.lit(0).alias("run_id"), "*")
+    write_partitioned(summary, out + "/reports", ["run_id"])
+    return det.report()
+
+
+def detect_log_density(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flagship run: cash-outs split, Gaussian fitted, threshold tuned; counts per split.
+
+    The quarantine, the model (means, variances, ignored features, epsilon)
+    and the run report are written under ``out_dir`` (a new folder under the
+    work root by default).
+    """
+    return run_and_save(spark, tables_dir, DEFAULT, out_dir)
 
 
-def detect_log_density_sampled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship run with each row's split decided by its own hash draw."""
-    return default_detection(spark, tables_dir, RunRequest(exact=False)).report()
+def detect_log_density_sampled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The flagship run with each row's split decided by its own hash draw; outputs saved as the flagship's."""
+    return run_and_save(spark, tables_dir, RunRequest(exact=False), out_dir)
 
 
 def fit_gaussian_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
