@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from densitywatch.operators.gaussian import join_small
-from densitywatch.session import bounded_collect
+from densitywatch.session import bounded_collect, small_table
 
 GRID_STEPS = 1000
 
@@ -213,7 +213,7 @@ def approx_best_threshold(
     """
     keys = list(keys)
     probs = [i / 100.0 for i in range(0, 101)]
-    cands = (
+    cands = small_table(
         df.filter(F.col(label) == 1)
         .groupBy(*keys)
         .agg(F.array_sort(F.array_distinct(F.percentile_approx(score, probs, accuracy))).alias("_c"))
