@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from densitywatch.functions.codes import RECORD_TYPES, account_code, type_code
+from densitywatch.functions.codes import RECORD_TYPES, TYPE_CODES, account_code, type_code
 from densitywatch.functions.hashing import uniform_draw
 from densitywatch.functions.powers import DEFAULT_SKIP, EXPONENT_BY_FEATURE, FEATURES, kept_positions, powered
 from densitywatch.operators import evaluate, gaussian, sampling, threshold
@@ -41,7 +41,6 @@ def raw_feature(name: str) -> Column:
     return F.col(name).cast("double")
 
 
-RAW_SOURCE_COLUMN = {"type_code": "txn_type"}
 
 
 @dataclass(frozen=True)
@@ -88,27 +87,22 @@ class Detection:
         return out.select(*self.keys, "split", *evaluate.COUNT_COLUMNS, "best_i", "epsilon", "cross_f1")
 
 
-def needed_columns(features: Sequence[str]) -> list[str]:
-    cols = ["txn_id", "txn_type", "is_fraud"]
-    for f in features:
-        src = RAW_SOURCE_COLUMN.get(f, f)
-        if src not in cols:
-            cols.append(src)
-    return cols
-
-
 def clean_for_runs(transfers: DataFrame, requests: Sequence[RunRequest], extra: Sequence[str] = ()) -> DataFrame:
-    """Valid, de-duplicated rows of the requested types with only the columns the runs use.
+    """Valid, de-duplicated rows of the requested types, encoded as numbers, with only the columns the runs use.
 
-    The type filter and projection run before the de-duplicating shuffle
-    (copies share every value, so this is exact), which keeps the shuffle to
-    the rows and columns that matter.
+    The type filter, projection and encoding run before the de-duplicating
+    shuffle (copies share every value, so this is exact). Every column is then
+    fixed-width, so the de-duplication is a hash aggregation with map-side
+    combining, and the shuffle carries only the rows and columns that matter.
+    Feature columns hold raw numeric values (type and account codes included).
     """
     types = sorted({t for r in requests for t in r.record_types()})
     feats = union_features(requests)
-    cols = needed_columns(feats) + [c for c in extra if c not in needed_columns(feats)]
-    rows = valid_rows(transfers).filter(F.col("txn_type").isin(types)).select(*cols)
-    return rows.dropDuplicates(["txn_id"])
+    rows = valid_rows(transfers).filter(F.col("txn_type").isin(types))
+    cols = [F.col("txn_id"), type_code("txn_type").alias("type_code"), F.col("is_fraud")]
+    cols += [raw_feature(f).alias(f) for f in feats if f != "type_code"]
+    cols += [F.col(c) for c in extra]
+    return rows.select(*cols).dropDuplicates(["txn_id"])
 
 
 def union_features(requests: Sequence[RunRequest]) -> list[str]:
@@ -134,6 +128,7 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
             for t in r.record_types():
                 row = [base[k] for k in own_keys] + [
                     t,
+                    TYPE_CODES[t],
                     int(r.seed + run),
                     float(r.train_normal),
                     float(r.train_fraud),
@@ -150,6 +145,7 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
         [T.StructField(k, key_types.get(k, T.StringType())) for k in own_keys]
         + [
             T.StructField("txn_type", T.StringType()),
+            T.StructField("_type_code", T.IntegerType()),
             T.StructField("_seed", T.LongType()),
             T.StructField("_tn", T.DoubleType()),
             T.StructField("_tf", T.DoubleType()),
@@ -173,23 +169,31 @@ def expand_runs(clean: DataFrame, spec: DataFrame) -> DataFrame:
     """
     rows = spec.collect()
     if len(rows) > LITERAL_ROW_LIMIT:
-        return clean.join(F.broadcast(spec), "txn_type")
+        joined = clean.join(F.broadcast(spec), clean["type_code"] == spec["_type_code"])
+        return joined.drop("_type_code")
     fields = spec.schema.fields
     runs = F.array(
         *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
     )
-    mine = F.filter(runs, lambda x: x["txn_type"] == F.col("txn_type"))
+    mine = F.filter(runs, lambda x: x["_type_code"] == F.col("type_code"))
     out = clean.withColumn("_run", F.explode(mine))
-    others = [f.name for f in fields if f.name != "txn_type"]
+    others = [f.name for f in fields if f.name != "_type_code"]
     return out.select(*clean.columns, *[F.col("_run")[c].alias(c) for c in others])
 
 
-def with_features(rows: DataFrame, features: Sequence[str], powers: Column | bool = True) -> DataFrame:
-    """Add one double column per feature: the raw value, raised to its exponent when ``powers``."""
+def with_features(
+    rows: DataFrame, features: Sequence[str], powers: Column | bool = True, encoded: bool = False
+) -> DataFrame:
+    """Add one double column per feature: the raw value, raised to its exponent when ``powers``.
+
+    With ``encoded`` the rows already hold raw numeric feature values (as
+    :func:`clean_for_runs` gives them); otherwise they are computed from the
+    record's columns.
+    """
     p = F.lit(powers) if isinstance(powers, bool) else powers
     exprs = {}
     for f in features:
-        raw = raw_feature(f)
+        raw = F.col(f).cast("double") if encoded else raw_feature(f)
         exprs[f] = F.when(p, powered(raw, EXPONENT_BY_FEATURE[f])).otherwise(raw)
     return rows.withColumns(exprs)
 
@@ -243,7 +247,7 @@ def detect(
     feats = union_features(reqs)
     spec = request_table(spark, requests, keys)
     rows = expand_runs(clean, spec)
-    rows = with_features(rows, feats, F.col("_powers"))
+    rows = with_features(rows, feats, F.col("_powers"), encoded=True)
     keep_cols = [f"keep_{f}" for f in feats]
     rows = rows.select(
         *keys, "txn_id", "is_fraud", *carry, *feats, "_seed", "_tn", "_tf", "_cn", "_cf", "_exact", *keep_cols
