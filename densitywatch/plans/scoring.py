@@ -144,13 +144,15 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     All 9 x 2 feature forms are aggregated in one pass grouped by class; the
     small result is then unpivoted, so rows are never multiplied.
     """
-    clean = tx.clean_transfers(load_transfers(spark, tables_dir))
-    raw = {f: detection.raw_feature(f) for f in FEATURES}
+    raw_rows = tx.valid_rows(load_transfers(spark, tables_dir))
+    encoded = raw_rows.select(
+        "txn_id", "is_fraud", *[detection.raw_feature(f).alias(f) for f in FEATURES]
+    ).dropDuplicates(["txn_id"])
     cols = []
     for f in FEATURES:
-        cols.append(raw[f].alias(f"r__{f}"))
-        cols.append(F.pow(raw[f], F.lit(EXPONENT_BY_FEATURE[f])).alias(f"p__{f}"))
-    wide = clean.select("is_fraud", *cols)
+        cols.append(F.col(f).alias(f"r__{f}"))
+        cols.append(F.pow(F.col(f), F.lit(EXPONENT_BY_FEATURE[f])).alias(f"p__{f}"))
+    wide = encoded.select("is_fraud", *cols)
     aggs = []
     for f in FEATURES:
         for form in ("r", "p"):

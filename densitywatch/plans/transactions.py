@@ -91,7 +91,7 @@ def select_features(spark: SparkSession, tables_dir: str, skip: list[int] | None
 
 def filter_transaction_types(spark: SparkSession, tables_dir: str, types: list[str] | None = None) -> DataFrame:
     """Clean transactions whose type is in ``types`` (default cash-outs; ALL keeps every type)."""
-    clean = tx.clean_transfers(load_transfers(spark, tables_dir), ["txn_type", "is_fraud"])
+    clean = tx.clean_type_codes(load_transfers(spark, tables_dir)).withColumn("txn_type", tx.type_name("type_code"))
     return tx.typed_rows(clean, ["CASH_OUT"] if types is None else types).select("txn_id", "txn_type", "is_fraud")
 
 
@@ -103,8 +103,8 @@ def filter_by_label(spark: SparkSession, tables_dir: str, label: int = 1) -> Dat
 
 def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normal, fraud and all clean transactions per type, plus an ALL row."""
-    clean = tx.clean_transfers(load_transfers(spark, tables_dir), ["txn_type", "is_fraud"])
-    return features.class_counts(clean)
+    clean = tx.clean_type_codes(load_transfers(spark, tables_dir))
+    return features.class_counts(clean.withColumn("txn_type", tx.type_name("type_code")))
 
 
 # ---------------------------------------------------------------- sampling and splits

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from densitywatch.functions.codes import RECORD_TYPES, clean_type, is_account
+from densitywatch.functions.codes import RECORD_TYPES, TYPE_CODES, clean_type, is_account, type_code
 
 AMOUNT_COLUMNS = ["amount", "old_balance_orig", "new_balance_orig", "old_balance_dest", "new_balance_dest"]
 TRANSFER_COLUMNS = [
@@ -73,16 +73,38 @@ def clean_transfers(transfers: DataFrame, columns: list[str] | None = None) -> D
     return valid_rows(transfers).select(*cols).dropDuplicates(["txn_id"])
 
 
-def validate_transfers(transfers: DataFrame) -> DataFrame:
-    """One row per invalid ``txn_id`` with the first rule its record breaks (``txn_id``, ``reason``)."""
+def clean_type_codes(transfers: DataFrame, columns: list[str] = ()) -> DataFrame:
+    """``txn_id``, the type code, ``is_fraud`` and ``columns`` of each valid record, one row per id.
+
+    The type travels as its integer code, so with numeric ``columns`` the
+    de-duplication is a hash aggregation with fixed-width buffers; use
+    :func:`type_name` to turn the code back into the name.
+    """
     return (
-        with_reason(transfers)
-        .filter(F.col("reason").isNotNull())
-        .select("txn_id", "reason")
+        valid_rows(transfers)
+        .select("txn_id", type_code("txn_type").alias("type_code"), "is_fraud", *columns)
         .dropDuplicates(["txn_id"])
     )
 
 
+def type_name(code: Column | str) -> Column:
+    """The record type name of a type code."""
+    c = F.col(code) if isinstance(code, str) else code
+    pairs = []
+    for t in RECORD_TYPES:
+        pairs += [F.lit(TYPE_CODES[t]), F.lit(t)]
+    return F.create_map(*pairs)[c]
+
+
+def validate_transfers(transfers: DataFrame) -> DataFrame:
+    """One row per invalid ``txn_id`` with the first rule its record breaks (``txn_id``, ``reason``).
+
+    Copies of a record share every value and so their reason; a distinct
+    over the two columns (grouping keys only, hash aggregated) keeps one.
+    """
+    return with_reason(transfers).filter(F.col("reason").isNotNull()).select("txn_id", "reason").distinct()
+
+
 def typed_rows(clean: DataFrame, types: list[str]) -> DataFrame:
     """Clean rows whose type is in ``types`` (exact names); a list holding ALL keeps every row."""
     if "ALL" in types:
