@@ -11,6 +11,7 @@ whatever the grid size.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -234,3 +235,62 @@ def approx_best_threshold(
     curve = curve.withColumn("f1", f1_expr(F.col("tp"), F.col("fp"), F.col("frauds") - F.col("tp")))
     best = curve.groupBy(*keys).agg(F.max_by(F.struct("epsilon", "f1"), F.struct("f1", "i")).alias("_b"))
     return best.select(*keys, F.col("_b.epsilon").alias("epsilon"), F.col("_b.f1").alias("f1"))
+
+
+def repeated_addition_grid(lo: float, hi: float, steps: int = GRID_STEPS) -> list[float]:
+    """Candidates lo, lo + step, lo + step + step, ... while below hi, each made by adding step to the last.
+
+    Rounding makes this 1,000 or 1,001 values; equal lo and hi give none.
+    """
+    step = (hi - lo) / float(steps)
+    out = []
+    eps = lo
+    while eps < hi:
+        out.append(eps)
+        eps = eps + step
+    return out
+
+
+def f1_with_nan(tp: int, fp: int, fn: int) -> float:
+    """F1 from precision and recall as floating-point ratios: NaN when nothing is caught."""
+    prec = tp / (tp + fp) if tp + fp else math.nan
+    rec = tp / (tp + fn) if tp + fn else math.nan
+    if math.isnan(prec) or math.isnan(rec) or prec + rec == 0:
+        return math.nan
+    return 2 * (prec * rec) / (prec + rec)
+
+
+def reduce_keep_right(candidates: list[tuple[float, float]]) -> tuple[float, float] | None:
+    """Fold (epsilon, f1) pairs left to right, keeping the left one only when its F1 is strictly larger.
+
+    Ties, and any comparison with NaN, keep the right operand.
+    """
+    acc = None
+    for c in candidates:
+        acc = c if acc is None or not (acc[1] > c[1]) else acc
+    return acc
+
+
+def sweep_candidates(df: DataFrame, candidates: list[float], score: str = "score", label: str = "is_fraud"):
+    """tp, fp and fn over all rows of ``df`` for each value of a sorted candidate list.
+
+    Each row gets the number of candidates below its score (the index of the
+    first candidate that covers it) from a lookup in the literal candidate
+    array; one aggregate counts rows per index and running sums on the Spark
+    driver give the counts for every candidate (at most a few thousand).
+    """
+    arr = F.array(*[F.lit(float(c)) for c in candidates])
+    idx = df.select(F.size(F.filter(arr, lambda c: c < F.col(score))).alias("_j"), label)
+    counts = {
+        r["_j"]: (r["_pos"], r["_neg"])
+        for r in bounded_collect(
+            idx.groupBy("_j").agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
+        )
+    }
+    frauds = sum(p for p, _ in counts.values())
+    out, tp, fp = [], 0, 0
+    for i, c in enumerate(candidates):
+        pos, neg = counts.get(i, (0, 0))
+        tp, fp = tp + pos, fp + neg
+        out.append((i, c, tp, fp, frauds - tp))
+    return out

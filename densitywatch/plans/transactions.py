@@ -260,3 +260,32 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     det = default_detection(spark, tables_dir)
     s = detection.run_summary(det)
     return s.select(F.lit(0).alias("run_id"), "*")
+
+
+def detect_log_density_reference_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship run with the threshold chosen the way the original distributed backend chose it.
+
+    Candidates start at the lowest cross score and grow by repeated addition
+    of (highest - lowest) / 1000 while below the highest score, so rounding
+    gives 1,000 or 1,001 of them. F1 is NaN when nothing is caught, and the
+    candidates are reduced in order, keeping the earlier one only when its F1
+    is strictly larger: among equal F1 the last wins, and a comparison with
+    NaN also moves to the later candidate. Counts per split as the flagship.
+    """
+    det = default_detection(spark, tables_dir)
+    cross = det.scored.filter(F.col("split") == "cross")
+    rng = threshold.score_range(cross).first()
+    if rng["rows"] == 0:
+        raise ValueError("no cross-validation rows")
+    grid = threshold.repeated_addition_grid(rng["lo"], rng["hi"])
+    swept = threshold.sweep_candidates(cross, grid)
+    pick = threshold.reduce_keep_right([(eps, threshold.f1_with_nan(tp, fp, fn)) for _, eps, tp, fp, fn in swept])
+    best_i = next(i for i, eps, *_ in swept if eps == pick[0])
+    best = spark.createDataFrame([(pick[0],)], "epsilon double")
+    counts = evaluate.detection_counts(det.scored, best, splits=("train", "cross", "test"))
+    return counts.select(
+        "*",
+        F.lit(best_i).cast("int").alias("best_i"),
+        F.lit(pick[0]).cast("double").alias("epsilon"),
+        F.lit(pick[1]).cast("double").alias("cross_f1"),
+    )

@@ -156,3 +156,33 @@ def test_split_is_stable_under_repartition(spark):
     a = {r["txn_id"]: r["split"] for r in sampling.split_by_fraction(rows.repartition(1)).collect()}
     b = {r["txn_id"]: r["split"] for r in sampling.split_by_fraction(rows.repartition(13)).collect()}
     assert a == b
+
+
+def test_reduce_keeps_right_on_ties_and_nan():
+    from densitywatch.operators.threshold import reduce_keep_right
+
+    assert reduce_keep_right([(1.0, 0.5), (2.0, 0.5), (3.0, 0.2)]) == (2.0, 0.5)
+    assert reduce_keep_right([(1.0, 0.9), (2.0, math.nan)])[0] == 2.0
+    assert reduce_keep_right([(1.0, math.nan), (2.0, 0.1), (3.0, 0.05)]) == (2.0, 0.1)
+
+
+def test_reference_ties_match_brute_force(spark):
+    d = tables_dir("sf0.01")
+    scored = transactions.score_log_density(spark, d).toPandas()
+    cross = scored[scored.split == "cross"]
+    lo, hi = cross.score.min(), cross.score.max()
+    step = (hi - lo) / 1000.0
+    eps, best = lo, None
+    while eps < hi:
+        pos = cross.score <= eps
+        tp = int((pos & (cross.is_fraud == 1)).sum())
+        fp = int((pos & (cross.is_fraud == 0)).sum())
+        fn = int((~pos & (cross.is_fraud == 1)).sum())
+        prec = tp / (tp + fp) if tp + fp else math.nan
+        rec = tp / (tp + fn) if tp + fn else math.nan
+        f1 = 2 * prec * rec / (prec + rec) if not (math.isnan(prec) or math.isnan(rec) or prec + rec == 0) else math.nan
+        best = (eps, f1) if best is None or not (best[1] > f1) else best
+        eps = eps + step
+    got = transactions.detect_log_density_reference_ties(spark, d).filter("split = 'cross'").first()
+    assert got["epsilon"] == best[0]
+    assert got["found"] == int(((cross.score < best[0]) & (cross.is_fraud == 1)).sum())
