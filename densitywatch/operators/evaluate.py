@@ -21,7 +21,7 @@ from densitywatch.session import bounded_collect
 
 def flag_anomalies(scored: DataFrame, best: DataFrame, keys: Sequence[str] = (), score: str = "score") -> DataFrame:
     """Add ``epsilon`` of the group and ``flagged`` = score < epsilon (a score equal to epsilon is not flagged)."""
-    d = join_small(scored, best.select(*keys, "epsilon"), keys)
+    d = join_small(scored, best, keys, ["epsilon"])
     return d.withColumn("flagged", F.coalesce(F.col(score) < F.col("epsilon"), F.lit(False)))
 
 
@@ -47,7 +47,7 @@ def detection_counts(
     groups x splits rows and is assembled on the Spark driver.
     """
     keys = list(keys)
-    d = join_small(scored.filter(F.col("split").isin(list(splits))), best.select(*keys, "epsilon"), keys)
+    d = join_small(scored.filter(F.col("split").isin(list(splits))), best, keys, ["epsilon"])
     fraud = F.col(label) == 1
     s, e = F.col(score), F.col("epsilon")
     counts = d.groupBy(*keys, "split").agg(
@@ -59,7 +59,8 @@ def detection_counts(
         F.count_if(fraud & (s == e)).alias("frauds_at_threshold"),
     )
     got = {(tuple(r[k] for k in keys), r["split"]): r for r in bounded_collect(counts)}
-    groups = [tuple(r[k] for k in keys) for r in bounded_collect(best.select(*keys))] if keys else [()]
+    best_rows = getattr(best, "_bounded_rows", None) or bounded_collect(best)
+    groups = [tuple(r[k] for k in keys) for r in best_rows] if keys else [()]
     rows = []
     for g in groups:
         for sp in splits:

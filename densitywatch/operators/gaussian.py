@@ -27,13 +27,13 @@ LOG_2PI = math.log(2.0 * math.pi)
 IGNORE_TOLERANCE = 2.0**-52
 
 
-def join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach a small per-group table (one row per group) to every row of its group.
+def join_small(df: DataFrame, small: DataFrame, keys: Sequence[str], columns=None) -> DataFrame:
+    """Attach columns of a small per-group table (one row per group) to every row of its group.
 
     The small side holds one row per group of a run request, so its size is
     bounded by the request, not by the data; see :func:`densitywatch.session.attach`.
     """
-    return attach(df, small, keys)
+    return attach(df, small, keys, columns)
 
 
 def fit_gaussian(
@@ -93,8 +93,7 @@ def score_log_density(
 ) -> DataFrame:
     """Add ``out``: each row's log density under its group's model."""
     cols = model_columns(features)
-    m = model.select(*list(keys), *cols)
-    return join_small(df, m, keys).withColumn(out, log_density_expr(features)).drop(*cols)
+    return join_small(df, model, keys, cols).withColumn(out, log_density_expr(features)).drop(*cols)
 
 
 def score_density(

@@ -110,9 +110,9 @@ def threshold_sweep(
     """
     keys = list(keys)
     spark = df.sparkSession
-    rng = score_range(df, keys, score, label) if rng is None else rng
-    ranges = bounded_collect(rng)
-    idx = join_small(df.select(*keys, score, label), rng.select(*keys, "lo", "hi"), keys)
+    rng = small_table(score_range(df, keys, score, label)) if rng is None else rng
+    ranges = getattr(rng, "_bounded_rows", None) or bounded_collect(rng)
+    idx = join_small(df.select(*keys, score, label), rng, keys, ["lo", "hi"])
     idx = idx.withColumn("_j", _first_covering(F.col(score)))
     counts = bounded_collect(
         idx.groupBy(*keys, "_j").agg(
@@ -148,6 +148,7 @@ def threshold_sweep(
                 best = (i, eps, f1, tp, fp, fn)
         best_rows.append((*gk, *best))
     curve = spark.createDataFrame(curve_rows, T.StructType(key_fields + list(CURVE_SCHEMA.fields)))
+    curve._bounded_rows = None
     best_schema = T.StructType(
         key_fields
         + [
@@ -159,7 +160,9 @@ def threshold_sweep(
             T.StructField("fn", T.LongType()),
         ]
     )
-    return curve, spark.createDataFrame(best_rows, best_schema)
+    best = spark.createDataFrame(best_rows, best_schema)
+    best._bounded_rows = [dict(zip(best_schema.names, r)) for r in best_rows]
+    return curve, best
 
 
 def threshold_curve(

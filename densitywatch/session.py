@@ -84,7 +84,10 @@ def small_table(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     ``limit`` rows is an error. Later plans read the local copy instead of
     re-deriving it, which keeps them shallow.
     """
-    return df.sparkSession.createDataFrame(bounded_collect(df, limit), df.schema)
+    rows = bounded_collect(df, limit)
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    local._bounded_rows = rows
+    return local
 
 
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -116,7 +119,9 @@ def attach(df: DataFrame, small, keys, columns=None) -> DataFrame:
     keys = list(keys)
     if isinstance(small, DataFrame):
         schema = small.schema
-        rows = bounded_collect(small)
+        rows = getattr(small, "_bounded_rows", None)
+        if rows is None:
+            rows = bounded_collect(small)
     else:
         schema, rows = small
         if len(rows) > BROADCAST_ROW_LIMIT:
@@ -124,10 +129,12 @@ def attach(df: DataFrame, small, keys, columns=None) -> DataFrame:
     cols = [c for c in (columns or schema.names) if c not in keys]
     types = {f.name: f.dataType for f in schema.fields}
     if keys:
+        rows = [tuple(r[n] for n in schema.names) if isinstance(r, dict) else r for r in rows]
         table = df.sparkSession.createDataFrame(rows, schema).select(*keys, *cols)
         return df.join(F.broadcast(table), keys)
     if not rows:
         return df.filter(F.lit(False)).select("*", *[F.lit(None).cast(types[c]).alias(c) for c in cols])
     r = rows[0]
-    r = r.asDict() if hasattr(r, "asDict") else dict(zip(schema.names, r))
+    if not isinstance(r, dict):
+        r = r.asDict() if hasattr(r, "asDict") else dict(zip(schema.names, r))
     return df.select("*", *[F.lit(r[c]).cast(types[c]).alias(c) for c in cols])
