@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the prototype-row jobs, written the naive way.
+"""SQL statements (DuckDB dialect) of what the prototype-row jobs return, written the naive way.
 
 Hold-out counts are 20% of each class for cross-validation and 20% for test;
 rows are ranked per class in MD5 order of '42:' || row_id.

@@ -262,8 +262,8 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s.select(F.lit(0).alias("run_id"), "*")
 
 
-def detect_log_density_reference_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flagship run with the threshold chosen the way the original distributed backend chose it.
+def detect_log_density_in_order_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship run with the threshold chosen by an in-order reduce over repeated-addition candidates.
 
     Candidates start at the lowest cross score and grow by repeated addition
     of (highest - lowest) / 1000 while below the highest score, so rounding

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the transaction jobs, written the naive way.
+"""SQL statements (DuckDB dialect) of what the transaction jobs return, written the naive way.
 
 Each constant states what a job returns over views named after the tables
 (``transfers``, ...). They rank whole classes with one window and compare

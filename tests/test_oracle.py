@@ -1,4 +1,4 @@
-"""Jobs over the transfers table against their reference SQL, on the given tables and the odd copy."""
+"""Jobs against their SQL statements run in DuckDB, on the given tables and the odd copy."""
 
 import math
 
@@ -77,7 +77,7 @@ def compare(spark_df, duck_df, key):
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job, sql, key):
+def test_matches_sql(spark, tables, name, job, sql, key):
     d = tables_dir(tables)
     compare(job(spark, d), duck(d).sql(sql), key)
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against NumPy, brute force, allowances or each other."""
+"""Jobs without an SQL statement, checked against NumPy, brute force, allowances or each other."""
 
 import math
 
@@ -166,7 +166,7 @@ def test_reduce_keeps_right_on_ties_and_nan():
     assert reduce_keep_right([(1.0, math.nan), (2.0, 0.1), (3.0, 0.05)]) == (2.0, 0.1)
 
 
-def test_reference_ties_match_brute_force(spark):
+def test_in_order_ties_match_brute_force(spark):
     d = tables_dir("sf0.01")
     scored = transactions.score_log_density(spark, d).toPandas()
     cross = scored[scored.split == "cross"]
@@ -183,6 +183,6 @@ def test_reference_ties_match_brute_force(spark):
         f1 = 2 * prec * rec / (prec + rec) if not (math.isnan(prec) or math.isnan(rec) or prec + rec == 0) else math.nan
         best = (eps, f1) if best is None or not (best[1] > f1) else best
         eps = eps + step
-    got = transactions.detect_log_density_reference_ties(spark, d).filter("split = 'cross'").first()
+    got = transactions.detect_log_density_in_order_ties(spark, d).filter("split = 'cross'").first()
     assert got["epsilon"] == best[0]
     assert got["found"] == int(((cross.score < best[0]) & (cross.is_fraud == 1)).sum())
