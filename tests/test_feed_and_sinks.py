@@ -117,3 +117,38 @@ def test_stream_type_counts_match_batch(spark, tmp_path):
     _land(_transfer_rows(spark, [2, 3], 3), landing, "f2", 1_700_000_100)
     got = st.stream_type_counts(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck")).collect()
     assert [(r["txn_type"], r["rows"], r["amount_sum"]) for r in got] == [("CASH_OUT", 3, 30.0)]
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    # Invented CSV files: a header repeated inside, exponent notation, and a carriage return.
+    text = "\n".join(
+        [
+            HEADER,
+            "1,PAYMENT,120.50,C101,900.00,779.50,M201,0.0,0.0,0,0",
+            "9,CASH_OUT,1.0E3,C103,1024,0.0,C203,50.00,1074.00,1,0\r",
+            HEADER,
+            "",
+            "36,CASH_IN,1000,C106,0.0,1000.00,C206,3000.00,2000.00,0,0",
+        ]
+    )
+    (tmp_path / "a.csv").write_text(text)
+    got = feed.read_transactions_csv(spark, str(tmp_path / "a.csv")).orderBy("step").collect()
+    assert [(r.step, r.txn_type, r.amount, r.name_dest, r.is_fraud) for r in got] == [
+        (1, "PAYMENT", 120.5, "M201", 0),
+        (9, "CASH_OUT", 1000.0, "C203", 1),
+        (36, "CASH_IN", 1000.0, "C206", 0),
+    ]
+    (tmp_path / "bad.csv").write_text(HEADER + "\n1,PAYMENT,n/a,C1,1,1,M2,0,0,0,0\n")
+    with pytest.raises(Exception):
+        feed.read_transactions_csv(spark, str(tmp_path / "bad.csv")).collect()
+    assert feed.read_transactions_csv(spark, str(tmp_path / "bad.csv"), strict=False).count() == 0
+
+
+def test_numeric_csv_round_trip(spark, tmp_path):
+    # Invented numeric rows written with a header and read back with the declared schema.
+    cols = ["step", "amount", "name_orig", "old_balance_orig", "new_balance_orig", "name_dest",
+            "old_balance_dest", "new_balance_dest", "is_fraud", "is_flagged_fraud"]
+    rows = [[1.0, 2.5, 1101.0, 3.0, 0.5, 2201.0, 0.0, 0.0, 0.0, 0.0], [2.0, 1e3, 1102.0, 5.0, 0.0, 1202.0, 1.0, 2.0, 1.0, 0.0]]
+    (tmp_path / "p.csv").write_text(",".join(cols) + "\n" + "\n".join(",".join(repr(v) for v in r) for r in rows) + "\n")
+    got = [list(r) for r in feed.read_numeric_csv(spark, str(tmp_path / "p.csv")).collect()]
+    assert got == rows
