@@ -10,6 +10,7 @@ from conftest import duck, tables_dir
 from densitywatch.functions.powers import NUMERIC_FEATURES
 from densitywatch.plans import ingest, prototype, runs, scoring, transactions
 from densitywatch.plans import prototype_sql, transactions_sql
+from densitywatch.sources.tables import read_table
 
 SMALL = "sf0.001"
 
@@ -186,3 +187,19 @@ def test_in_order_ties_match_brute_force(spark):
     got = transactions.detect_log_density_in_order_ties(spark, d).filter("split = 'cross'").first()
     assert got["epsilon"] == best[0]
     assert got["found"] == int(((cross.score < best[0]) & (cross.is_fraud == 1)).sum())
+
+
+def test_run_requests_of_the_settings_table(spark):
+    d = tables_dir(SMALL)
+    checked = {r["config_id"]: (r["valid"], r["reason"]) for r in runs.validate_run_configs(spark, d).collect()}
+    valid = {c for c, (ok, _) in checked.items() if ok}
+    assert all(reason is None for ok, reason in checked.values() if ok)
+    assert all(reason in ("types", "skip", "shares", "runs", "backend") for ok, reason in checked.values() if not ok)
+    rep = runs.run_from_config(spark, d)
+    got = {(r["config_id"], r["run_id"]) for r in rep.select("config_id", "run_id").distinct().collect()}
+    assert {c for c, _ in got} <= valid
+    counts = {c: len([1 for cc, _ in got if cc == c]) for c in valid}
+    settings = {r["config_id"]: r["runs"] for r in read_table(spark, d, "run_configs").collect()}
+    for c, n in counts.items():
+        assert n in (0, settings[c])
+    assert rep.groupBy("config_id", "run_id").count().filter("count != 3").count() == 0
