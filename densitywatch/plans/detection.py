@@ -163,20 +163,22 @@ def expand_runs(clean: DataFrame, spec: DataFrame) -> DataFrame:
     """One copy of each row per run that uses its type, with that run's settings.
 
     The request table is small and known on the Spark driver: up to
-    ``LITERAL_ROW_LIMIT`` rows it is embedded as a literal array and each row
-    picks its runs with a filter and an explode, a narrow step with no join;
-    a larger table is broadcast.
+    ``LITERAL_ROW_LIMIT`` rows it is embedded as a literal map from type code
+    to that type's runs, and each row explodes the runs of its type, a
+    narrow step with no join; a larger table is broadcast.
     """
     rows = spec.collect()
     if len(rows) > LITERAL_ROW_LIMIT:
         joined = clean.join(F.broadcast(spec), clean["type_code"] == spec["_type_code"])
         return joined.drop("_type_code")
     fields = spec.schema.fields
-    runs = F.array(
-        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields]) for r in rows]
-    )
-    mine = F.filter(runs, lambda x: x["_type_code"] == F.col("type_code"))
-    out = clean.withColumn("_run", F.explode(mine))
+    by_type: dict[int, list] = {}
+    for r in rows:
+        by_type.setdefault(r["_type_code"], []).append(
+            F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields])
+        )
+    runs_of_type = F.create_map(*[x for code, runs in by_type.items() for x in (F.lit(code), F.array(*runs))])
+    out = clean.withColumn("_run", F.explode(runs_of_type[F.col("type_code")]))
     others = [f.name for f in fields if f.name != "_type_code"]
     return out.select(*clean.columns, *[F.col("_run")[c].alias(c) for c in others])
 
