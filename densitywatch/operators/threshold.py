@@ -222,9 +222,13 @@ def approx_best_threshold(
         .groupBy(*keys)
         .agg(F.array_sort(F.array_distinct(F.percentile_approx(score, probs, accuracy))).alias("_c"))
     )
-    idx = join_small(df.select(*keys, score, label), cands, keys).withColumn(
-        "i", F.size(F.filter("_c", lambda c: c < F.col(score)))
-    )
+    if keys:
+        idx = join_small(df.select(*keys, score, label), cands, keys).withColumn(
+            "i", F.size(F.filter("_c", lambda c: c < F.col(score)))
+        )
+    else:
+        sorted_c = list(cands._bounded_rows[0]["_c"]) if cands._bounded_rows else []
+        idx = df.select(score, label, count_below(F.col(score), sorted_c).alias("i"))
     counts = idx.groupBy(*keys, "i").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
     )
@@ -240,6 +244,23 @@ def approx_best_threshold(
     return best.select(*keys, F.col("_b.epsilon").alias("epsilon"), F.col("_b.f1").alias("f1"))
 
 
+def count_below(value: Column, candidates: list[float]) -> Column:
+    """Number of sorted ``candidates`` strictly below ``value``, by a balanced tree of comparisons.
+
+    Each row takes about log2(n) comparisons against literal values, with no
+    per-row array or lambda; it is the index of the first candidate covering
+    the value.
+    """
+
+    def tree(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value > F.lit(float(candidates[mid])), tree(mid + 1, hi)).otherwise(tree(lo, mid))
+
+    return tree(0, len(candidates))
+
+
 def repeated_addition_grid(lo: float, hi: float, steps: int = GRID_STEPS) -> list[float]:
     """Candidates lo, lo + step, lo + step + step, ... while below hi, each made by adding step to the last.
 
@@ -278,12 +299,11 @@ def sweep_candidates(df: DataFrame, candidates: list[float], score: str = "score
     """tp, fp and fn over all rows of ``df`` for each value of a sorted candidate list.
 
     Each row gets the number of candidates below its score (the index of the
-    first candidate that covers it) from a lookup in the literal candidate
-    array; one aggregate counts rows per index and running sums on the Spark
-    driver give the counts for every candidate (at most a few thousand).
+    first candidate that covers it) from :func:`count_below`; one aggregate
+    counts rows per index and running sums on the Spark driver give the
+    counts for every candidate (at most a few thousand).
     """
-    arr = F.array(*[F.lit(float(c)) for c in candidates])
-    idx = df.select(F.size(F.filter(arr, lambda c: c < F.col(score))).alias("_j"), label)
+    idx = df.select(count_below(F.col(score), candidates).alias("_j"), label)
     counts = {
         r["_j"]: (r["_pos"], r["_neg"])
         for r in bounded_collect(
