@@ -18,8 +18,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from densitywatch.llm.corpus import read_corpus, text_or_empty
+from densitywatch.llm.corpus import map_slices, read_corpus, text_or_empty, unused_name
 
 # How byte-level BPE cuts a text into words before merging.
 WORD = regex.compile(
@@ -27,7 +28,7 @@ WORD = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 LONG_WORD = 200
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 NO_MERGE = 1 << 60
 
 
@@ -129,18 +130,24 @@ def load_vocabulary(spark: SparkSession, path: str | None = None):
         return spark.sparkContext.broadcast(ByteBpe(file.read()))
 
 
-def encode_texts(df: DataFrame, vocabulary, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode_texts(df: DataFrame, vocabulary, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add column ``ids``: each text's token ids as little-endian unsigned 32-bit integers.
 
-    This is the layout that training readers map into memory. A null text has no tokens; a column
-    already named ``ids`` is replaced. Special tokens' strings in a text become those tokens.
+    This is the layout that training readers map into memory. With ``decoded``, a column of that name
+    gets the text of the ids, to check the round trip. A null text has no tokens; columns that already
+    have these names are replaced. Special tokens' strings in a text become those tokens.
     """
+    added = [T.StructField(ids, T.BinaryType())] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    kept = [f for f in df.schema if f.name.lower() not in {a.name.lower() for a in added}]
+    body = unused_name(df, "text_body")
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.value.encode(t.as_py()) for t in texts], pa.binary())
+    def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
+        packed = [vocabulary.value.encode(t.as_py()) for t in rows.column(body)]
+        new = [pa.array(packed, pa.binary())] + ([pa.array(map(vocabulary.value.decode, packed), pa.string())] if decoded else [])
+        return pa.RecordBatch.from_arrays([*[rows.column(f.name) for f in kept], *new], [f.name for f in [*kept, *added]])
 
-    return df.withColumn(ids, encode(text_or_empty(text)))
+    rows = df.select(*[f.name for f in kept], text_or_empty(text).alias(body))
+    return map_slices(rows, encode, T.StructType([*kept, *added]))
 
 
 def decode_ids(df: DataFrame, vocabulary, ids: str = "ids", text: str = "decoded") -> DataFrame:
@@ -157,10 +164,9 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode the ids again, and return the token count and digests of both."""
     vocabulary = load_vocabulary(spark)
     docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = decode_ids(encode_texts(docs, vocabulary).drop("text"), vocabulary)
-    return coded.select(
+    return encode_texts(docs, vocabulary, decoded="text").select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )

@@ -1,0 +1,222 @@
+"""Score texts with a two-word language model that is learnt from the corpus itself.
+
+Counting and scoring happen in shards of the vocabulary. A shard gets all occurrences of its words
+with the word before each, builds a compact trie from those of the training texts, and adds up what
+its words contribute to each text. The trie goes from a word to the words before it. Its levels are
+monotone sequences in Elias-Fano form, mapped from a file, beside quantised smoothed probabilities.
+"""
+
+from __future__ import annotations
+
+import math
+import tempfile
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from densitywatch.llm.corpus import map_slices, read_corpus, text_or_empty
+from densitywatch.llm.fingerprints import mixed, split_words, word_hashes
+from densitywatch.session import checkpointed
+
+# Ends every text; no word has the hash of the empty string.
+END = xxhash.xxh3_64_intdigest(b"")
+# How many observations of the word before the single-word estimate is worth.
+PRIOR = 1000.0
+# Occurrences in one shard, which a task holds in memory.
+SHARD_TOKENS = 3_000_000
+# A word with a larger share of all tokens is spread over all shards. There can be at most a thousand.
+HOT_SHARE = 0.001
+# Steps of quantised logarithms, and the value of code 0.
+STEPS, LOWEST = 1024, -24.0
+
+
+def mapped(values: np.ndarray) -> np.ndarray:
+    """The values in an unnamed file that is mapped into memory and goes with the array."""
+    if not len(values):
+        return values
+    with tempfile.TemporaryFile() as file:
+        values.tofile(file)
+        file.flush()
+        return np.memmap(file, values.dtype, "r", shape=values.shape)
+
+
+class Monotone:
+    """Increasing 64-bit numbers in Elias-Fano form: low bits in an array, high bits in unary."""
+
+    def __init__(self, values: np.ndarray):
+        n, top = len(values), int(values[-1]) if len(values) else 0
+        self.n, self.low_bits = n, np.uint64(max(0, (top // max(1, n)).bit_length() - 1))
+        self.mask = np.uint64((1 << int(self.low_bits)) - 1)
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if int(self.low_bits) <= 8 * t().itemsize)
+        self.low = mapped((values & self.mask).astype(kind))
+        high = (values >> self.low_bits).astype(np.int64)
+        self.buckets = int(high[-1]) + 1 if n else 0
+        bits = np.zeros(-(-(self.buckets + n) // 64) * 64, bool)
+        bits[high + np.arange(n)] = True
+        words = np.packbits(bits, bitorder="little").view(np.uint64)
+        self.zeros_before = mapped(np.arange(len(words)) * 64 - np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)])[:-1]) if n else bits
+        self.high = mapped(words)
+
+    def bucket_starts(self, buckets: np.ndarray) -> np.ndarray:
+        """Number of values in lower buckets: the place of the zero that ends the bucket before."""
+        word = np.maximum(np.searchsorted(self.zeros_before, buckets, "left") - 1, 0)
+        rest, left, place = ~self.high[word], buckets - self.zeros_before[word], word * 64
+        for half in (32, 16, 8, 4, 2, 1):
+            lower = rest & np.uint64((1 << half) - 1)
+            count = np.bitwise_count(lower).astype(np.int64)
+            above = left > count
+            left = left - count * above
+            rest = np.where(above, rest >> np.uint64(half), lower)
+            place = place + half * above
+        return np.where(buckets > 0, place - buckets + 1, 0)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value, or -1: the first number not below it, looked for in its bucket."""
+        if not self.n:
+            return np.full(len(values), -1)
+        bucket = (values >> self.low_bits).astype(np.int64)
+        inside = bucket < self.buckets
+        bucket = np.where(inside, bucket, 0)
+        low = (values & self.mask).astype(self.low.dtype)
+        start, end = self.bucket_starts(bucket), self.bucket_starts(bucket + 1)
+        stop = end.copy()
+        while (open_ := start < end).any():
+            middle = (start + end) // 2
+            below = open_ & (self.low[np.minimum(middle, self.n - 1)] < low)
+            start, end = np.where(below, middle + 1, start), np.where(open_ & ~below, middle, end)
+        return np.where(inside & (start < stop) & (self.low[np.minimum(start, self.n - 1)] == low), start, -1)
+
+
+class Trie:
+    """Words, and below each the words seen before it with a quantised smoothed probability.
+
+    The key of a child is its parent's number followed by 32 bits of the child's hash, so the
+    children of a word are one run of an increasing sequence.
+    """
+
+    def __init__(self, words: np.ndarray, parents: np.ndarray, before: np.ndarray, prior: np.ndarray):
+        """``words``: all different words; ``parents``, ``before``: training pairs; ``prior``: what a word gets without any pair."""
+        self.words = Monotone(words)
+        pairs, counts = np.unique(self.keys(parents, before), return_counts=True)
+        self.pairs = Monotone(pairs)
+        parent = (pairs >> np.uint64(32)).astype(np.int64)
+        self.codes = mapped(np.round((np.log10(counts + prior[parent]) - LOWEST) * STEPS).astype(np.uint16))
+        self.prior = np.log10(prior)
+
+    @staticmethod
+    def keys(parents: np.ndarray, before: np.ndarray) -> np.ndarray:
+        return (parents.astype(np.uint64) << np.uint64(32)) | before.astype(np.uint64)
+
+    def score(self, parents: np.ndarray, before: np.ndarray) -> np.ndarray:
+        place = self.pairs.find(self.keys(parents, before))
+        seen = self.codes[np.maximum(place, 0)] / STEPS + LOWEST if self.pairs.n else 0.0
+        return np.where(place >= 0, seen, self.prior[parents])
+
+
+def text_tokens(text: str) -> np.ndarray:
+    """Hashes of a text's words, A-Z in lower case, and of its end."""
+    return np.append(word_hashes([w.lower() for w in split_words(text)]), np.uint64(END))
+
+
+def count_tokens(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The tokens of some texts, how often the training texts hold them, and how often all do."""
+    tokens = [text_tokens(t) for t in rows.column("text").to_pylist()]
+    learn = np.repeat(np.array(rows.column("learn").to_pylist(), bool), [len(t) for t in tokens])
+    words, number, counts = np.unique(np.concatenate(tokens or [np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+    columns = [words.view(np.int64), np.bincount(number[learn], minlength=len(words)), counts.astype(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "n", "everywhere"])
+
+
+PACKED = "shard int, ids array<long>, learn array<boolean>, words binary, counts binary, texts binary, before binary"
+
+
+def deal_tokens(shards: int, hot: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The occurrences in some texts, one row for each shard: different words, their counts, and text and word before of each occurrence."""
+    tokens = [text_tokens(t) for t in rows.column("text").to_pylist()]
+    out = []
+    if tokens:
+        word = np.concatenate(tokens)
+        before = np.concatenate([np.append(np.uint64(0), t[:-1]) for t in tokens]) >> np.uint64(32)
+        text = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens]).astype(np.uint16)
+        spread = np.where(np.isin(word, hot), mixed(word ^ before), word)
+        shard = (spread % np.uint64(shards)).astype(np.int32)
+        order = np.lexsort((word, shard))
+        word, before, text, shard = word[order], before[order].astype(np.uint32), text[order], shard[order]
+        ids, learn = rows.column("id").to_pylist(), rows.column("learn").to_pylist()
+        bounds = [*np.flatnonzero(np.diff(shard, prepend=-1)).tolist(), len(shard)]
+        for a, b in zip(bounds, bounds[1:]):
+            words, counts = np.unique(word[a:b], return_counts=True)
+            out.append((int(shard[a]), ids, learn, words.tobytes(), counts.astype(np.uint32).tobytes(), text[a:b].tobytes(), before[a:b].tobytes()))
+    kinds = (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.bool_()), *[pa.binary()] * 4)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 7, kinds)], [c.split()[0] for c in PACKED.split(", ")])
+
+
+def score_shard(hot: np.ndarray, hot_counts: np.ndarray, total: float, prior: float, shard: pa.Table) -> pa.Table:
+    """What the words of one shard contribute to each text."""
+    join = lambda name, kind: np.concatenate([np.frombuffer(b.as_py(), kind) for b in shard.column(name)])
+    sizes = np.array([len(i) for i in shard.column("ids").to_pylist()])
+    ids = np.concatenate([np.array(i, np.int64) for i in shard.column("ids").to_pylist()])
+    learn = np.concatenate([np.array(x, bool) for x in shard.column("learn").to_pylist()])
+    tokens = [len(b.as_py()) // 2 for b in shard.column("texts")]
+    text = join("texts", np.uint16) + np.repeat(np.cumsum(sizes) - sizes, tokens)
+    before = join("before", np.uint32)
+    different, number = np.unique(join("words", np.uint64), return_inverse=True)
+    word = np.repeat(number, join("counts", np.uint32))
+    learnt = learn[text]
+    count = np.bincount(word[learnt], minlength=len(different)).astype(float)
+    at = np.minimum(np.searchsorted(hot, different), max(0, len(hot) - 1))
+    if len(hot):  # a hot word's occurrences lie in several shards
+        count = np.where(hot[at] == different, hot_counts[at], count)
+    trie = Trie(different, word[learnt], before[learnt], prior * (count + 1) / total)
+    # As the word before another, a word divides that one's share by its own count.
+    divides = np.where(different == END, 0.0, np.log10(count + prior))
+    sums = [np.bincount(text, w, len(ids)) for w in (None, (count > 0)[word], np.log10(count + 1)[word], trie.score(word, before) - divides[word])]
+    there = sums[0] > 0
+    columns = [ids[there], *[s[there].astype(t) for s, t in zip(sums, (np.int64, np.int64, float, float))]]
+    return pa.table([pa.array(c) for c in columns], ["id", "n_tokens", "n_known", "base", "score"])
+
+
+def score_texts(df: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", prior: float = PRIOR) -> DataFrame:
+    """Score every text with a model learnt from the rows where ``learn`` holds.
+
+    Returns for each id: ``n_tokens`` (words and one end), ``n_known`` (tokens of the training texts),
+    ``train_tokens``, ``base_score`` (single words with add-one counts) and ``score`` (given the word
+    before), as log10 probabilities. Null texts have no words. Rows with equal ids are scored as one;
+    null ids are one id.
+    """
+    docs = df.select(F.col(doc_id).cast("long").alias("id"), text_or_empty(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    counted = map_slices(docs.select("text", "learn"), count_tokens, "word long, n long, everywhere long")
+    vocabulary = checkpointed(counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("everywhere").alias("everywhere")), "vocabulary")
+    end = int(np.uint64(END).view(np.int64))
+    sizes = vocabulary.agg(
+        F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("words"), F.sum("everywhere").alias("everywhere"), F.sum(F.when(F.col("word") == end, F.col("n"))).alias("texts")
+    ).first()
+    tokens, words, everywhere, texts = (n or 0 for n in sizes)
+    often = sorted((np.int64(r.word).view(np.uint64), r.n) for r in vocabulary.where(F.col("everywhere") > HOT_SHARE * everywhere).collect())
+    hot, hot_counts = np.array([w for w, _ in often], np.uint64), np.array([n for _, n in often], float)
+    total = float(tokens + words + 1)
+
+    dealt = map_slices(docs, partial(deal_tokens, everywhere // SHARD_TOKENS + 1, hot), PACKED)
+    parts = dealt.groupBy("shard").applyInArrow(lambda shard: score_shard(hot, hot_counts, total, prior, shard), "id long, n_tokens long, n_known long, base double, score double")
+    sums = parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+    return sums.select(
+        F.col("id").alias(doc_id),
+        "n_tokens",
+        "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * math.log10(total)).alias("base_score"),
+        # The start of a text comes before its first token, as often as there are training texts.
+        (F.col("score") - math.log10(texts + prior)).alias("score"),
+    )
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents; a seventh of them, drawn by the checksum of their ids, is held out of training."""
+    docs = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
