@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from densitywatch.llm import scoring
+from densitywatch.llm import language_model
 
 
 def tokens(text):
@@ -21,13 +21,13 @@ def test_monotone_sequence_finds_every_value():
         values = np.unique(draw.integers(0, top, 3000, np.uint64, endpoint=True))
         asked = np.concatenate([values, draw.integers(0, top, 3000, np.uint64, endpoint=True)])
         places = {v: i for i, v in enumerate(values.tolist())}
-        assert scoring.Monotone(values).find(asked).tolist() == [places.get(v, -1) for v in asked.tolist()]
-    assert scoring.Monotone(np.zeros(0, np.uint64)).find(np.arange(3, dtype=np.uint64)).tolist() == [-1] * 3
+        assert language_model.Monotone(values).find(asked).tolist() == [places.get(v, -1) for v in asked.tolist()]
+    assert language_model.Monotone(np.zeros(0, np.uint64)).find(np.arange(3, dtype=np.uint64)).tolist() == [-1] * 3
 
 
 @pytest.mark.parametrize("shard_tokens", [10**6, 3000])
 def test_scores_equal_plain_counts(spark, monkeypatch, shard_tokens):
-    monkeypatch.setattr(scoring, "SHARD_TOKENS", shard_tokens)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", shard_tokens)
     draw = random.Random(4)
     names = [f"Wörd{i}" for i in range(400)]
 
@@ -39,8 +39,8 @@ def test_scores_equal_plain_counts(spark, monkeypatch, shard_tokens):
         return " ".join(out)
 
     rows = [(i, chain(draw.choice([1, 30, 200])), i % 5 > 0) for i in range(300)] + [(300, None, True), (301, "", False), (302, "new words\x1conly", False)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").withColumn("id", scoring.F.lit("old"))
-    found = {r.doc_id: r for r in scoring.score_texts(df, scoring.F.col("learn"), prior=50.0).collect()}
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").withColumn("id", language_model.F.lit("old"))
+    found = {r.doc_id: r for r in language_model.score_texts(df, language_model.F.col("learn"), prior=50.0).collect()}
     assert len(found) == len(rows)
 
     single, pair, first = Counter(), Counter(), 0
@@ -67,4 +67,4 @@ def test_scores_equal_plain_counts(spark, monkeypatch, shard_tokens):
 
 def test_no_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
-    assert scoring.score_texts(none, scoring.F.lit(True)).count() == 0
+    assert language_model.score_texts(none, language_model.F.lit(True)).count() == 0
