@@ -175,9 +175,24 @@ def score_shard(hot: np.ndarray, hot_counts: np.ndarray, total: float, prior: fl
     # As the word before another, a word divides that one's share by its own count.
     divides = np.where(different == END, 0.0, np.log10(count + prior))
     sums = [np.bincount(text, w, len(ids)) for w in (None, (count > 0)[word], np.log10(count + 1)[word], trie.score(word, before) - divides[word])]
+    # One row for each slice of texts, with a list entry for each text that has a word here.
     there = sums[0] > 0
-    columns = [ids[there], *[s[there].astype(t) for s, t in zip(sums, (np.int64, np.int64, float, float))]]
-    return pa.table([pa.array(c) for c in columns], ["id", "n_tokens", "n_known", "base", "score"])
+    offsets = pa.array(np.concatenate([[0], np.cumsum(there)])[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32))
+    columns = [ids, *[x.astype(t) for x, t in zip(sums, (np.int32, np.int32, float, float))]]
+    first = pa.array(ids[np.cumsum(sizes) - sizes])
+    return pa.table([first, *[pa.ListArray.from_arrays(offsets, pa.array(c[there])) for c in columns]], ["slice", "ids", *SUMS])
+
+
+SUMS = ["n_tokens", "n_known", "base", "score"]
+PARTS = "slice long, ids array<long>, n_tokens array<int>, n_known array<int>, base array<double>, score array<double>"
+
+
+def add_parts(parts: pa.Table) -> pa.Table:
+    """Add up what all shards contribute to the texts of a slice."""
+    flat = lambda name: np.concatenate([c.flatten().to_numpy() for c in parts.column(name).chunks])
+    ids, number = np.unique(flat("ids"), return_inverse=True)
+    sums = [np.bincount(number, flat(name), len(ids)) for name in SUMS]
+    return pa.table([pa.array(ids), *[pa.array(x.astype(t)) for x, t in zip(sums, (np.int64, np.int64, float, float))]], ["id", *SUMS])
 
 
 def score_texts(df: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text", prior: float = PRIOR) -> DataFrame:
@@ -201,8 +216,9 @@ def score_texts(df: DataFrame, learn: Column, doc_id: str = "doc_id", text: str
     total = float(tokens + words + 1)
 
     dealt = map_slices(docs, partial(deal_tokens, everywhere // SHARD_TOKENS + 1, hot), PACKED)
-    parts = dealt.groupBy("shard").applyInArrow(lambda shard: score_shard(hot, hot_counts, total, prior, shard), "id long, n_tokens long, n_known long, base double, score double")
-    sums = parts.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+    parts = dealt.groupBy("shard").applyInArrow(lambda shard: score_shard(hot, hot_counts, total, prior, shard), PARTS)
+    added = parts.groupBy("slice").applyInArrow(lambda part: add_parts(part), "id long, n_tokens long, n_known long, base double, score double")
+    sums = added.groupBy("id").agg(*[F.sum(c).alias(c) for c in SUMS])
     return sums.select(
         F.col("id").alias(doc_id),
         "n_tokens",
