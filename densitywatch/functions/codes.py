@@ -11,7 +11,7 @@ TYPE_CODES = {"ALL": 0, "PAYMENT": 1, "TRANSFER": 2, "CASH_OUT": 3, "DEBIT": 4,
 RECORD_TYPES = ["PAYMENT", "TRANSFER", "CASH_OUT", "DEBIT", "CASH_IN"]
 
 # An account name: C (customer) or M (merchant) followed by ASCII digits.
-ACCOUNT_PATTERN = r"^[CM][0-9]+$"
+ACCOUNT_PATTERN = r"^[CM][0-9]+\z"
 
 
 # ASCII white space removed around type names: space, tab, line feed, vertical tab, form feed, carriage return.

@@ -148,26 +148,29 @@ def second_moments(df: DataFrame, features: Sequence[str], centred: bool) -> np.
 
 
 def score_density_full_cov(
-    df: DataFrame, train: DataFrame, features: Sequence[str], rank_tol: float | None = None
+    df: DataFrame, train: DataFrame, features: Sequence[str], rank_tol: float = 1e-10
 ) -> DataFrame:
     """Add ``log_density`` and ``density`` under a full-covariance Gaussian fitted on ``train``.
 
     Mean and population covariance come from one aggregate; the k x k
-    pseudo-inverse and log-determinant are computed on the Spark driver; the
+    inverse and log-determinant are computed on the Spark driver; the
     quadratic form is a column expression with those constants. A covariance
     of rank below k gives null scores.
     """
     cov, mu, _ = second_moments(train, features, centred=True)
     k = len(features)
-    eig = np.linalg.eigvalsh(cov)
-    tol = rank_tol if rank_tol is not None else eig.max(initial=0.0) * k * np.finfo(float).eps
-    full_rank = bool((eig > tol).sum() == k)
+    # Rank is decided on features scaled to unit variance, so that units do not matter.
+    scale = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    full_rank = bool((scale > 0).all())
+    if full_rank:
+        correlation = cov / np.outer(scale, scale)
+        full_rank = bool((np.linalg.eigvalsh(correlation) > rank_tol).all())
     if not full_rank:
         return df.withColumn("log_density", F.lit(None).cast("double")).withColumn(
             "density", F.lit(None).cast("double")
         )
-    pinv = np.linalg.pinv(cov)
-    sign, logdet = np.linalg.slogdet(cov)
+    pinv = np.linalg.inv(correlation) / np.outer(scale, scale)
+    logdet = np.linalg.slogdet(correlation)[1] + 2 * np.log(scale).sum()
     diffs = [F.col(f) - F.lit(float(mu[i])) for i, f in enumerate(features)]
     quad = F.lit(0.0)
     for i in range(k):

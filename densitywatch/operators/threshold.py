@@ -22,6 +22,8 @@ from densitywatch.operators.gaussian import join_small
 from densitywatch.session import bounded_collect, small_table
 
 GRID_STEPS = 1000
+# Counts per run: one for each candidate, and one for rows that none covers.
+MAX_COUNTS_PER_GROUP = GRID_STEPS + 2
 
 
 def score_range(df: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "is_fraud") -> DataFrame:
@@ -117,7 +119,8 @@ def threshold_sweep(
     counts = bounded_collect(
         idx.groupBy(*keys, "_j").agg(
             F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")
-        )
+        ),
+        limit=MAX_COUNTS_PER_GROUP * (len(ranges) + 1),
     )
     per_group: dict = {}
     for r in counts:
@@ -209,14 +212,14 @@ def approx_best_threshold(
 ) -> DataFrame:
     """A near-best threshold without the full sweep, with its exact F1.
 
-    Candidates are approximate percentiles 0, 1, ..., 100 of the fraud scores
+    Candidates are approximate 401 evenly spaced quantiles of the fraud scores
     (one mergeable sketch per group, bounded by ``accuracy``). Each row is
     given the index of the first candidate that covers it by a lookup in the
     sorted candidate array, so rows are never paired with candidates; counts
     per index and running sums then give the exact F1 of every candidate.
     """
     keys = list(keys)
-    probs = [i / 100.0 for i in range(0, 101)]
+    probs = [i / 400.0 for i in range(0, 401)]
     cands = small_table(
         df.filter(F.col(label) == 1)
         .groupBy(*keys)
@@ -227,7 +230,9 @@ def approx_best_threshold(
             "i", F.size(F.filter("_c", lambda c: c < F.col(score)))
         )
     else:
-        sorted_c = list(cands._bounded_rows[0]["_c"]) if cands._bounded_rows else []
+        sorted_c = list(cands._bounded_rows[0]["_c"] or []) if cands._bounded_rows else []
+        if not sorted_c:  # no frauds to find: no threshold is better than another
+            return df.agg(F.min(score).alias("epsilon"), F.lit(0.0).alias("f1"))
         idx = df.select(score, label, count_below(F.col(score), sorted_c).alias("i"))
     counts = idx.groupBy(*keys, "i").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg")

@@ -47,6 +47,12 @@ def work_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.checkpoint.dir").rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared work root for one run of a job."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from densitywatch.operators import gaussian, threshold
 from densitywatch.plans import ingest
 from densitywatch.schemas import FEED_LINES, TRANSFERS
 from densitywatch.sources import feed
@@ -152,3 +154,40 @@ def test_numeric_csv_round_trip(spark, tmp_path):
     (tmp_path / "p.csv").write_text(",".join(cols) + "\n" + "\n".join(",".join(repr(v) for v in r) for r in rows) + "\n")
     got = [list(r) for r in feed.read_numeric_csv(spark, str(tmp_path / "p.csv")).collect()]
     assert got == rows
+
+
+def test_merge_adds_records_that_arrive_later_in_a_merged_week(spark, tmp_path):
+    target = str(tmp_path / "clean")
+    rows = _transfer_rows(spark, [1, 2, 3], 2)
+    for day, (ids, expected) in enumerate([([1, 2], 2), ([1, 2, 3], 3)]):
+        later = F.col("loaded_at") + F.when(F.col("txn_id") == 3, F.expr("interval 2 days")).otherwise(F.expr("interval 0 days"))
+        rows.filter(F.col("txn_id").isin(ids)).withColumn("loaded_at", later).write.parquet(f"{tmp_path}/{day}/transfers.parquet")
+        merged = ingest.merge_clean_transfers(spark, f"{tmp_path}/{day}", target)
+        assert merged.count() == merged.select("txn_id").distinct().count() == expected
+
+
+def test_feed_stream_takes_the_rest_of_a_split_delivery(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    line = "1,PAYMENT,120.50,C101,900.00,779.50,M201,0.0,0.0,0,0"
+    again = T0 + dt.timedelta(days=1)
+    _land(_lines(spark, [(1, "a", 1, T0, line)]), landing, "f1", 1_700_000_000)
+    assert st.stream_feed_ingest(spark, landing, out, ck).count() == 1
+    _land(_lines(spark, [(2, "a", 2, T0, line), (3, "a", 1, again, line)]), landing, "f2", 1_700_000_100)
+    assert st.stream_feed_ingest(spark, landing, out, ck).count() == 2
+
+
+def test_full_covariance_density_does_not_depend_on_units(spark):
+    values = np.random.default_rng(0).normal(size=(60, 3))
+    train = spark.createDataFrame((values * [1e-3, 1.0, 1e9]).tolist(), ["a", "b", "c"])
+    found = gaussian.score_density_full_cov(train, train, ["a", "b", "c"]).toPandas()
+    off, cov = values - values.mean(0), np.cov(values.T, bias=True)
+    right = -0.5 * (np.einsum("ij,jk,ik->i", off, np.linalg.inv(cov), off) + np.linalg.slogdet(cov)[1] + 3 * np.log(2 * np.pi)) - 6 * np.log(10)
+    np.testing.assert_allclose(np.sort(found.log_density), np.sort(right), rtol=1e-6)
+    dependent = train.withColumn("c", F.col("a") * 5)
+    assert gaussian.score_density_full_cov(dependent, dependent, ["a", "b", "c"]).where("log_density is not null").isEmpty()
+
+
+def test_quick_threshold_without_frauds(spark):
+    rows = spark.createDataFrame([(0.5, 0), (1.5, 0)], "score double, is_fraud int")
+    assert threshold.approx_best_threshold(rows).first().asDict() == {"epsilon": 0.5, "f1": 0.0}
