@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densitywatch.llm.corpus import map_slices, read_corpus, text_or_empty
@@ -95,17 +95,23 @@ def compare_neighbours(least: int, batches):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans], ["id", "start", "end", "later"])
 
 
-def joined(spans: str) -> Column:
+def joined(spans: list[dict]) -> list[dict]:
     """Sorted spans with those that touch or overlap joined."""
-    none = F.expr("cast(array() as array<struct<start: int, end: int>>)")
+    done: list[dict] = []
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if done and done[-1]["end"] >= span["start"]:
+            done[-1]["end"] = max(done[-1]["end"], span["end"])
+        else:
+            done.append(span)
+    return done
 
-    def step(done, span):
-        last = F.element_at(done, -1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
-        touches = (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end"] >= span["start"])
-        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(span)))
 
-    return F.aggregate(F.array_sort(F.array_distinct(spans)), none, step)
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
+def join_spans(rows: pa.RecordBatch) -> pa.RecordBatch:
+    every, later = (pa.array(map(joined, rows.column(c).to_pylist()), SPANS) for c in ("repeats", "later"))
+    return pa.RecordBatch.from_arrays([rows.column("id"), every, later], ["id", "repeats", "later"])
 
 
 def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = LEAST) -> DataFrame:
@@ -126,7 +132,8 @@ def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spans = ordered.drop("part", "n").mapInArrow(partial(compare_neighbours, least), "id long, start int, end int, later boolean")
     span = F.struct("start", "end")
     found = spans.groupBy("id").agg(F.collect_list(span).alias("repeats"), F.collect_list(F.when(F.col("later"), span)).alias("later"))
-    return found.select(F.col("id").alias(doc_id), joined("repeats").alias("repeats"), joined("later").alias("later"))
+    spans = "array<struct<start: int, end: int>>"
+    return map_slices(found, join_spans, f"id long, repeats {spans}, later {spans}").withColumnRenamed("id", doc_id)
 
 
 def find_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
