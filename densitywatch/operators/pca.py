@@ -11,19 +11,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from densitywatch.operators.gaussian import join_small, second_moments
 
 
+def _deviation(feature: str) -> Column:
+    """Sample standard deviation; exactly 0 for a constant feature or a single row."""
+    return F.when(F.min(feature) == F.max(feature), F.lit(0.0)).otherwise(F.stddev_samp(feature))
+
+
+def fit_standardizer(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per feature with the ``n``, ``mean`` and ``sd`` that :func:`standardize` uses."""
+    stats = [F.struct(F.lit(f).alias("feature"), F.count(f).alias("n"), F.avg(f).alias("mean"), _deviation(f).alias("sd")) for f in features]
+    return df.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
+
+
 def standardize(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Replace each feature by its z-score (mean and sample standard deviation over all rows).
 
     A constant column, or a single row, gives 0.
     """
-    stats = df.agg(*[F.avg(f).alias(f"_m_{f}") for f in features], *[F.stddev_samp(f).alias(f"_s_{f}") for f in features])
+    stats = df.agg(*[F.avg(f).alias(f"_m_{f}") for f in features], *[_deviation(f).alias(f"_s_{f}") for f in features])
     j = join_small(df, stats, [])
     out = []
     for f in features:

@@ -195,18 +195,6 @@ def best_threshold(curve: DataFrame, keys: Sequence[str] = (), tie: str = "last"
     )
 
 
-def f1_at(df: DataFrame, eps: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "is_fraud"):
-    """Exact tp, fp, fn and F1 over all rows of ``df`` for the epsilon of each group in ``eps``."""
-    j = join_small(df.select(*keys, score, label), eps.select(*keys, "epsilon"), keys)
-    pos = F.col(score) <= F.col("epsilon")
-    agg = j.groupBy(*keys, "epsilon").agg(
-        F.count_if(pos & (F.col(label) == 1)).alias("tp"),
-        F.count_if(pos & (F.col(label) != 1)).alias("fp"),
-        F.count_if(~pos & (F.col(label) == 1)).alias("fn"),
-    )
-    return agg.withColumn("f1", f1_expr(F.col("tp"), F.col("fp"), F.col("fn")))
-
-
 def approx_best_threshold(
     df: DataFrame, keys: Sequence[str] = (), score: str = "score", label: str = "is_fraud", accuracy: int = 10000
 ) -> DataFrame:

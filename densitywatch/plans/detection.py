@@ -3,8 +3,8 @@
 A *run request* fixes the transaction types, kept features, per-class train
 and cross-validation shares, powers, split style and seed. Any number of
 requests (and repeated runs of each) are evaluated together in one Spark job:
-rows are joined to the broadcast request table by type, so each row appears
-once per run that uses it, and every aggregate groups by the run key. The
+the clean rows are staged once, whatever the number of runs, and joined to the
+broadcast request table by type while they are read, and every aggregate groups by the run key. The
 request table is built on the Spark driver from a bounded list, so its size
 is known before it is broadcast.
 
@@ -27,7 +27,7 @@ from densitywatch.functions.codes import RECORD_TYPES, TYPE_CODES, account_code,
 from densitywatch.functions.hashing import uniform_draw
 from densitywatch.functions.powers import DEFAULT_SKIP, EXPONENT_BY_FEATURE, FEATURES, kept_positions, powered
 from densitywatch.operators import evaluate, gaussian, sampling, threshold
-from densitywatch.session import LITERAL_ROW_LIMIT, checkpointed, small_table
+from densitywatch.session import checkpointed, small_table
 from densitywatch.sources.transfers import valid_rows
 
 MAX_RUN_GROUPS = 10_000
@@ -57,6 +57,8 @@ class RunRequest:
     exact: bool = True
     seed: int = 42
     runs: int = 1
+    # Numbers of the repeated runs to compute; all of them when None.
+    only_runs: tuple[int, ...] | None = None
     labels: dict = field(default_factory=dict, compare=False, hash=False)
 
     def kept(self) -> list[int]:
@@ -102,7 +104,7 @@ def clean_for_runs(transfers: DataFrame, requests: Sequence[RunRequest], extra:
     cols = [F.col("txn_id"), type_code("txn_type").alias("type_code"), F.col("is_fraud")]
     cols += [raw_feature(f).alias(f) for f in feats if f != "type_code"]
     cols += [F.col(c) for c in extra]
-    return rows.select(*cols).dropDuplicates(["txn_id"])
+    return rows.select(*cols).distinct()
 
 
 def union_features(requests: Sequence[RunRequest]) -> list[str]:
@@ -121,7 +123,7 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
     rows = []
     for key_vals, r in requests:
         kept = {FEATURES[p] for p in r.kept()}
-        for run in range(r.runs):
+        for run in range(r.runs) if r.only_runs is None else r.only_runs:
             base = dict(key_vals)
             if "run_id" in keys:
                 base["run_id"] = run
@@ -160,27 +162,11 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
 
 
 def expand_runs(clean: DataFrame, spec: DataFrame) -> DataFrame:
-    """One copy of each row per run that uses its type, with that run's settings.
+    """Each row once per run that uses its type, with that run's settings.
 
-    The request table is small and known on the Spark driver: up to
-    ``LITERAL_ROW_LIMIT`` rows it is embedded as a literal map from type code
-    to that type's runs, and each row explodes the runs of its type, a
-    narrow step with no join; a larger table is broadcast.
+    The request table is broadcast: its size is limited when it is built.
     """
-    rows = spec.collect()
-    if len(rows) > LITERAL_ROW_LIMIT:
-        joined = clean.join(F.broadcast(spec), clean["type_code"] == spec["_type_code"])
-        return joined.drop("_type_code")
-    fields = spec.schema.fields
-    by_type: dict[int, list] = {}
-    for r in rows:
-        by_type.setdefault(r["_type_code"], []).append(
-            F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-        )
-    runs_of_type = F.create_map(*[x for code, runs in by_type.items() for x in (F.lit(code), F.array(*runs))])
-    out = clean.withColumn("_run", F.explode(runs_of_type[F.col("type_code")]))
-    others = [f.name for f in fields if f.name != "_type_code"]
-    return out.select(*clean.columns, *[F.col("_run")[c].alias(c) for c in others])
+    return clean.join(F.broadcast(spec), clean["type_code"] == spec["_type_code"]).drop("_type_code")
 
 
 def with_features(
@@ -234,8 +220,7 @@ def detect(
     or any key given in the request key values). ``carry`` names columns of
     ``clean`` to keep on every row (for example ``name_dest``).
 
-    The de-duplicated rows with their features, which every later step reads,
-    are checkpointed to the session's checkpoint folder (one eager write)
+    The clean rows, which every later step reads, are checkpointed to the session's checkpoint folder (one eager write)
     unless ``materialize`` is false or a callable to use instead; this cuts
     the lineage so later passes neither repeat the de-duplicating shuffle nor
     depend on executors that may be lost. The per-run results that later
@@ -248,16 +233,15 @@ def detect(
     reqs = [r for _, r in requests]
     feats = union_features(reqs)
     spec = request_table(spark, requests, keys)
-    rows = expand_runs(clean, spec)
-    rows = with_features(rows, feats, F.col("_powers"), encoded=True)
+    if materialize is True:
+        clean = checkpointed(clean)
+    elif materialize:
+        clean = materialize(clean)
+    rows = with_features(expand_runs(clean, spec), feats, F.col("_powers"), encoded=True)
     keep_cols = [f"keep_{f}" for f in feats]
     rows = rows.select(
         *keys, "txn_id", "is_fraud", *carry, *feats, "_seed", "_tn", "_tf", "_cn", "_cf", "_exact", *keep_cols
     )
-    if materialize is True:
-        rows = checkpointed(rows)
-    elif materialize:
-        rows = materialize(rows)
     any_exact = any(r.exact for r in reqs)
     any_sampled = any(not r.exact for r in reqs)
     split_rows = assign_splits(rows, keys, any_exact, any_sampled).drop("_seed", "_tn", "_tf", "_cn", "_cf", "_exact")

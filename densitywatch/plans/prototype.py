@@ -33,10 +33,16 @@ def numeric_reason() -> Column:
     return expr
 
 
-def load_numeric_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid prototype rows: a 0/1 label and eight non-null, non-NaN, non-negative features."""
-    rows = read_table(spark, tables_dir, "proto_rows")
-    return rows.filter(numeric_reason().isNull())
+def valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prototype rows with a 0/1 label and eight non-null, non-NaN, non-negative features."""
+    return read_table(spark, tables_dir, "proto_rows").filter(numeric_reason().isNull())
+
+
+def load_numeric_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The valid prototype rows; the others go to ``<out_dir>/quarantine`` with their first failing column."""
+    out = out_dir or new_work_dir(spark, "numeric-rows")
+    write_table(numeric_rejects(spark, tables_dir), out + "/quarantine")
+    return valid_rows(spark, tables_dir)
 
 
 def numeric_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,7 +76,7 @@ def density_run(
     seed: int = 42,
 ) -> DensityRun:
     """Split by counts, fit population variances on train, score density, tune epsilon, flag."""
-    valid = load_numeric_rows(spark, tables_dir)
+    valid = valid_rows(spark, tables_dir)
     if cross is None or test is None:
         cross, test = holdout_counts(valid)
     feats = NUMERIC_FEATURES
@@ -85,10 +91,9 @@ def density_run(
     cv = scored.filter(F.col("split") == "cross")
     rng = small_table(threshold.score_range(cv, score="density"))
     _, best = threshold.threshold_sweep(cv, score="density", inclusive=True, rng=rng, tie="first")
-    frauds = rng.select("frauds")
     # With no frauds in cross the threshold is 0 and no candidate is chosen.
     best = small_table(
-        best.join(frauds, how="inner").select(
+        gaussian.join_small(best, rng, [], ["frauds"]).select(
             F.when(F.col("frauds") > 0, F.col("best_i")).alias("best_i"),
             F.when(F.col("frauds") > 0, F.col("epsilon")).otherwise(F.lit(0.0)).alias("epsilon"),
             F.when(F.col("frauds") > 0, F.col("f1")).otherwise(F.lit(0.0)).alias("f1"),
@@ -98,23 +103,30 @@ def density_run(
     return DensityRun(rows, scored, model, best, flagged)
 
 
-def detect_density(spark: SparkSession, tables_dir: str, powers: bool = False, out_dir: str | None = None) -> DataFrame:
+def detect_density(
+    spark: SparkSession,
+    tables_dir: str,
+    powers: bool = False,
+    out_dir: str | None = None,
+    cross: dict | None = None,
+    test: dict | None = None,
+) -> DataFrame:
     """One row: best_i, epsilon, cross F1, outcome counts, diff and training rows below epsilon.
 
+    ``cross`` and ``test`` give the rows to hold out of each class (``{0: normal, 1: frauds}``).
+
     The quarantined prototype rows and every row's outcome label are written
     under ``out_dir`` (a new folder under the work root by default).
     """
-    run = density_run(spark, tables_dir, powers)
+    run = density_run(spark, tables_dir, powers, cross, test)
     target = out_dir or new_work_dir(spark, "density-run")
     write_table(numeric_rejects(spark, tables_dir), target + "/quarantine")
-    write_table(evaluate.classify_outcomes(run.flagged).select("row_id", "split", "outcome", "outcome_code"), target + "/outcomes")
-    out = spark.read.parquet(target + "/outcomes").join(run.flagged.select("row_id", "flagged"), "row_id")
-    rec = evaluate.outcome_reconciliation(out)
-    below = run.flagged.agg(F.count_if((F.col("split") == "train") & F.col("flagged")).alias("train_below"))
-    b = run.best.select("best_i", "epsilon", F.col("f1").alias("cross_f1"))
-    res = b.join(rec, how="inner").join(below, how="inner")
+    write_table(evaluate.classify_outcomes(run.flagged).select("row_id", "split", "outcome", "outcome_code", "flagged"), target + "/outcomes")
+    out = spark.read.parquet(target + "/outcomes")
+    below = out.agg(F.count_if((F.col("split") == "train") & F.col("flagged")).alias("train_below"))
+    res = gaussian.join_small(gaussian.join_small(evaluate.outcome_reconciliation(out), run.best, []), below, [])
     return res.select(
-        F.col("best_i").cast("int"), "epsilon", "cross_f1", "false_alarms", "missed", "regular", "found", "diff", "train_below"
+        F.col("best_i").cast("int"), "epsilon", F.col("f1").alias("cross_f1"), "false_alarms", "missed", "regular", "found", "diff", "train_below"
     )
 
 
@@ -125,7 +137,7 @@ def detect_density_powered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid prototype row's split by per-class counts in hash order."""
-    valid = load_numeric_rows(spark, tables_dir)
+    valid = valid_rows(spark, tables_dir)
     cross, test = holdout_counts(valid)
     return sampling.split_by_count(valid.select("row_id", "is_fraud"), cross, test).select("row_id", "is_fraud", "split")
 
@@ -145,7 +157,7 @@ def score_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_density_full_cov(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross and test rows scored by a full-covariance Gaussian fitted on the train rows."""
-    valid = load_numeric_rows(spark, tables_dir)
+    valid = valid_rows(spark, tables_dir)
     cross, test = holdout_counts(valid)
     rows = checkpointed(sampling.split_by_count(valid, cross, test))
     train = rows.filter(F.col("split") == "train")
@@ -179,25 +191,32 @@ def outcome_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Z-scores of the eight features over all valid prototype rows."""
-    return pca.standardize(load_numeric_rows(spark, tables_dir), NUMERIC_FEATURES, keep=["row_id"])
+    return pca.standardize(valid_rows(spark, tables_dir), NUMERIC_FEATURES, keep=["row_id"])
+
+
+def fit_standardizer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The mean and deviation that :func:`standardize` uses, saved under ``out_dir`` so that new rows can be scaled alike."""
+    out = out_dir or new_work_dir(spark, "standardizer")
+    write_table(pca.fit_standardizer(valid_rows(spark, tables_dir), NUMERIC_FEATURES), out)
+    return spark.read.parquet(out)
 
 
 def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Principal directions of the raw features from their uncentred second moments."""
-    vals, vecs = pca.principal_components(load_numeric_rows(spark, tables_dir), NUMERIC_FEATURES)
+    vals, vecs = pca.principal_components(valid_rows(spark, tables_dir), NUMERIC_FEATURES)
     return pca.components_table(spark, NUMERIC_FEATURES, vals, vecs)
 
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid row projected on the first three components (no centring or scaling)."""
-    valid = load_numeric_rows(spark, tables_dir)
+    valid = valid_rows(spark, tables_dir)
     _, vecs = pca.principal_components(valid, NUMERIC_FEATURES)
     return pca.project(valid, NUMERIC_FEATURES, vecs, 3, keep=["row_id"])
 
 
 def pca_view_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-component view of the raw rows with their label."""
-    valid = load_numeric_rows(spark, tables_dir)
+    valid = valid_rows(spark, tables_dir)
     _, vecs = pca.principal_components(valid, NUMERIC_FEATURES)
     view = pca.project(valid, NUMERIC_FEATURES, vecs, 2, keep=["row_id", "is_fraud"])
     return view.select("row_id", "pc1", "pc2", "is_fraud")
@@ -205,7 +224,7 @@ def pca_view_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pca_view_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-component view of the z-scored rows with their label."""
-    valid = load_numeric_rows(spark, tables_dir)
+    valid = valid_rows(spark, tables_dir)
     z = checkpointed(pca.standardize(valid, NUMERIC_FEATURES, keep=["row_id", "is_fraud"]))
     _, vecs = pca.principal_components(z, NUMERIC_FEATURES)
     return pca.project(z, NUMERIC_FEATURES, vecs, 2, keep=["row_id", "is_fraud"]).select("row_id", "pc1", "pc2", "is_fraud")
@@ -215,8 +234,6 @@ def pca_view_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-component view of the classified rows (training frauds left out), scaled and fitted on them."""
     run = density_run(spark, tables_dir)
     out = evaluate.classify_outcomes(run.flagged).filter(F.col("outcome_code").between(1, 4))
-    raw = load_numeric_rows(spark, tables_dir).select("row_id", *NUMERIC_FEATURES)
-    rows = out.select("row_id", "outcome").join(raw, "row_id")
-    z = checkpointed(pca.standardize(rows, NUMERIC_FEATURES, keep=["row_id", "outcome"]))
+    z = checkpointed(pca.standardize(out, NUMERIC_FEATURES, keep=["row_id", "outcome"]))
     _, vecs = pca.principal_components(z, NUMERIC_FEATURES)
     return pca.project(z, NUMERIC_FEATURES, vecs, 2, keep=["row_id", "outcome"]).select("row_id", "pc1", "pc2", "outcome")

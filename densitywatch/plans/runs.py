@@ -7,6 +7,7 @@ so a batch of R runs costs one pass per step, not R separate jobs.
 from __future__ import annotations
 
 import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from densitywatch.operators import evaluate, gaussian, threshold
 from densitywatch.plans import detection
 from densitywatch.plans.detection import RunRequest
 from densitywatch.plans.transactions import load_transfers
-from densitywatch.session import new_work_dir, small_table
+from densitywatch.session import new_work_dir, path_exists, small_table
 from densitywatch.sources import configs
 from densitywatch.sources.reports import write_partitioned
 from densitywatch.sources.tables import read_table
@@ -105,13 +106,12 @@ def run_configs_to_reports(spark: SparkSession, tables_dir: str, report_dir: str
     checked = validate_run_configs(spark, tables_dir)
     write_partitioned(checked.filter(~F.col("valid")), report_dir + "/rejected", ["config_id"])
     done = set()
-    try:
-        for r in spark.read.parquet(report_dir + "/runs").select("config_id", "run_id").distinct().collect():
-            done.add((r["config_id"], r["run_id"]))
-    except Exception:
-        done = set()
+    if path_exists(spark, report_dir + "/runs"):
+        written = spark.read.parquet(report_dir + "/runs").select("config_id", "run_id").distinct()
+        done = {tuple(r) for r in written.collect()}
     reqs = configs.valid_requests(read_table(spark, tables_dir, "run_configs"))
-    todo = [(c, r) for c, r in reqs if any((c, k) not in done for k in range(r.runs))]
+    missing = [(c, r, tuple(k for k in range(r.runs) if (c, k) not in done)) for c, r in reqs]
+    todo = [(c, replace(r, only_runs=runs)) for c, r, runs in missing if runs]
     if todo:
         pairs = [({"config_id": c}, r) for c, r in todo]
         clean = detection.clean_for_runs(load_transfers(spark, tables_dir), [r for _, r in pairs])
@@ -120,6 +120,40 @@ def run_configs_to_reports(spark: SparkSession, tables_dir: str, report_dir: str
     return spark.read.parquet(report_dir + "/runs")
 
 
+def report_configured_runs(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """The full report of every run of every valid request: sizes, counts, ratios, threshold, means and variances.
+
+    One report per (config, run) is written under ``report_dir``, and the rejected requests beside them.
+    A run without training rows has no report. ``elapsed_ms`` is the wall time of the batch of runs.
+    """
+    out = report_dir or new_work_dir(spark, "configured-runs")
+    start = time.time()
+    write_partitioned(validate_run_configs(spark, tables_dir).filter(~F.col("valid")), out + "/rejected", ["config_id"])
+    reqs = configs.valid_requests(read_table(spark, tables_dir, "run_configs"))
+    settings = spark.createDataFrame(
+        [(c, run, list(r.types), r.kept()) for c, r in reqs for run in range(r.runs)],
+        "config_id int, run_id int, types array<string>, positions array<int>",
+    )
+    det = config_detection(spark, tables_dir)
+    of_split = [
+        F.sum(F.when(F.col("split") == s, F.col(c)).otherwise(0)).alias(f"{s}_{c}")
+        for s in ("cross", "test")
+        for c in ("found", "flagged", "missed")
+    ]
+    summary = detection.run_summary(det, settings.drop("positions"))
+    full = summary.join(det.counts.groupBy(*det.keys).agg(*of_split), det.keys).join(settings.drop("types"), det.keys)
+    full = small_table(full)
+    sizes = [f"{s}_{c}" for s in ("train", "cross", "test") for c in ("rows", "normal", "fraud")]
+    split_counts = [f"{s}_{c}" for s in ("cross", "test") for c in ("found", "flagged", "missed")]
+    reports = full.select(
+        *det.keys, "types", "positions", "total_normal", "total_fraud", *sizes, *split_counts,
+        "found", "flagged", "missed", "success_ratio", "fail_ratio", "test_recall", "epsilon", "mu", "sigma",
+        F.lit(int((time.time() - start) * 1000)).cast("long").alias("elapsed_ms"),
+    )
+    write_partitioned(reports, out + "/runs", det.keys)
+    return spark.read.schema(reports.schema).parquet(out + "/runs").select(*reports.columns)
+
+
 def flag_rule_comparison(spark: SparkSession, tables_dir: str, config_id: int = 3, run_id: int = 0) -> DataFrame:
     """The source's own fraud flag against the detector's flag on held-out rows of one configured run."""
     det = config_detection(spark, tables_dir, only=[config_id], carry=["is_flagged_fraud"])
@@ -141,16 +175,14 @@ def preset_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     det = default_detection(spark, tables_dir)
     feats = det.features
-    rows = det.split_rows.drop(*[f"keep_{f}" for f in feats])
-    model_b = small_table(gaussian.fit_gaussian(rows.filter(F.col("split") == "train"), feats, ddof=0))
-    dens = gaussian.score_density(rows, model_b, feats)
+    model_b = small_table(gaussian.fit_gaussian(det.scored.filter(F.col("split") == "train"), feats, ddof=0))
+    dens = gaussian.score_density(det.scored, model_b, feats)
     cross = dens.filter(F.col("split") == "cross")
     rng = small_table(threshold.score_range(cross, score="density"))
     _, best_b = threshold.threshold_sweep(cross, score="density", inclusive=True, rng=rng, tie="first")
     best_b = best_b.select(F.col("epsilon").alias("eps_b"))
-    a = det.scored.select("txn_id", "score")
     eps_a = det.best.select(F.col("epsilon").alias("eps_a"))
-    both = gaussian.join_small(gaussian.join_small(dens.join(a, "txn_id"), eps_a, []), best_b, [])
+    both = gaussian.join_small(gaussian.join_small(dens, eps_a, []), best_b, [])
     both = both.filter(F.col("split").isin("cross", "test"))
     fa = F.col("score") < F.col("eps_a")
     fb = F.col("density") < F.col("eps_b")

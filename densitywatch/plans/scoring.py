@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from densitywatch.functions.powers import EXPONENT_BY_FEATURE, FEATURES
-from densitywatch.operators import threshold
+from densitywatch.operators import evaluate, gaussian, threshold
 from densitywatch.operators.gaussian import LOG_2PI
 from densitywatch.plans import detection
 from densitywatch.plans.transactions import default_detection, load_transfers, model_with_threshold
-from densitywatch.session import new_work_dir
+from densitywatch.session import checkpointed, new_work_dir
 from densitywatch.sources import transfers as tx
 from densitywatch.sources.reports import write_table
 
@@ -58,7 +58,7 @@ def score_with_model(rows: DataFrame, model_table: DataFrame, powers: bool = Tru
 def _clean_cash_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["txn_id", "is_fraud", "name_dest", "step", "old_balance_orig", "new_balance_orig"]
     raw = load_transfers(spark, tables_dir)
-    return tx.valid_rows(raw).filter(F.col("txn_type") == "CASH_OUT").select(*cols).dropDuplicates(["txn_id"])
+    return tx.valid_rows(raw).filter(F.col("txn_type") == "CASH_OUT").select(*cols).distinct()
 
 
 def score_all_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -72,9 +72,9 @@ def score_all_transfers(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def scored_cash_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every clean cash-out scored with the default model (lazy; the model is fitted first)."""
-    model = model_with_threshold(default_detection(spark, tables_dir))
-    return score_with_model(_clean_cash_outs(spark, tables_dir), model)
+    """Every clean cash-out with its receiver, scored and flagged by the default model."""
+    det = default_detection(spark, tables_dir, carry=["name_dest"])
+    return evaluate.flag_anomalies(det.scored, det.best)
 
 
 def top_anomalies(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -105,6 +105,22 @@ def alerts_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def explain_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature of every flagged cash-out lies from normal, in standard deviations, and the farthest one.
+
+    A feature that the model ignores has a null distance. Ties go to the first feature.
+    """
+    det = default_detection(spark, tables_dir)
+    columns = gaussian.model_columns(det.features)
+    alerts = evaluate.flag_anomalies(det.scored, det.best).where("flagged")
+    alerts = gaussian.join_small(alerts, det.model, [], columns)
+    distance = lambda f: F.when(~F.col(f"ignored_{f}"), (F.col(f) - F.col(f"mean_{f}")) / F.sqrt(f"var_{f}"))
+    alerts = alerts.select("txn_id", "score", *[distance(f).alias(f"z_{f}") for f in det.features])
+    farthest = F.greatest(*[F.abs(f"z_{f}") for f in det.features])
+    top = F.coalesce(*[F.when(F.abs(f"z_{f}") == farthest, F.lit(f)) for f in det.features])
+    return alerts.withColumn("top_feature", top)
+
+
 QUANTILES = [0.001, 0.01, 0.05, 0.1, 0.25, 0.5]
 
 
@@ -129,12 +145,10 @@ def heavy_destinations_approx(spark: SparkSession, tables_dir: str, share: float
 
     Counts come from one aggregation with map-side combining, so they are
     exact (well within any approximation allowance) and a hot account is
-    reduced per task before the shuffle. The total is a one-row aggregate.
+    reduced per task before the shuffle. The total is the sum of the counts.
     """
-    rows = _clean_cash_outs(spark, tables_dir).select("name_dest")
-    counts = rows.groupBy("name_dest").agg(F.count(F.lit(1)).alias("rows_est"))
-    total = rows.agg(F.count(F.lit(1)).alias("_n"))
-    out = counts.join(F.broadcast(total), how="inner").filter(F.col("rows_est") >= F.lit(share) * F.col("_n"))
+    counts = checkpointed(_clean_cash_outs(spark, tables_dir).groupBy("name_dest").agg(F.count(F.lit(1)).alias("rows_est")))
+    out = gaussian.join_small(counts, counts.agg(F.sum("rows_est").alias("_n")), []).filter(F.col("rows_est") >= F.lit(share) * F.col("_n"))
     return out.select("name_dest", "rows_est")
 
 

@@ -17,7 +17,7 @@ from densitywatch.plans import detection
 from densitywatch.plans.detection import RunRequest
 from densitywatch.sources import transfers as tx
 from densitywatch.schemas import TRANSFERS
-from densitywatch.session import new_work_dir
+from densitywatch.session import checkpointed, new_work_dir
 from densitywatch.sources.reports import write_partitioned, write_table
 from densitywatch.sources.tables import read_table
 
@@ -112,27 +112,27 @@ def class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_sample_exact(spark: SparkSession, tables_dir: str, seed: int = 42, counts=None) -> DataFrame:
     """Exactly n normal and n fraud cash-outs, the first in hash order (defaults: 20% and 70%)."""
-    rows = _cash_outs(spark, tables_dir, ["txn_id", "is_fraud"])
+    rows = checkpointed(_cash_outs(spark, tables_dir, ["txn_id", "is_fraud"]))
     s = sampling.stratified_sample_exact(rows, counts=counts, seed=seed)
     return s.filter("sampled").select("txn_id", "is_fraud")
 
 
 def sample_remainder(spark: SparkSession, tables_dir: str, seed: int = 42, counts=None) -> DataFrame:
     """The cash-outs not drawn by the exact stratified sample."""
-    rows = _cash_outs(spark, tables_dir, ["txn_id", "is_fraud"])
+    rows = checkpointed(_cash_outs(spark, tables_dir, ["txn_id", "is_fraud"]))
     s = sampling.stratified_sample_exact(rows, counts=counts, seed=seed)
     return s.filter(~F.col("sampled")).select("txn_id", "is_fraud")
 
 
 def stratified_sample_bernoulli(spark: SparkSession, tables_dir: str, seed: int = 42, counts=None) -> DataFrame:
     """About n cash-outs per class, each kept by its own draw with probability n / class size."""
-    rows = _cash_outs(spark, tables_dir, ["txn_id", "is_fraud"])
+    rows = checkpointed(_cash_outs(spark, tables_dir, ["txn_id", "is_fraud"]))
     return sampling.stratified_sample_bernoulli(rows, counts=counts, seed=seed).select("txn_id", "is_fraud")
 
 
 def split_by_fraction(spark: SparkSession, tables_dir: str, request: RunRequest = DEFAULT) -> DataFrame:
     """Each cash-out's split (train, cross, test) by per-class shares in hash order."""
-    rows = _cash_outs(spark, tables_dir, ["txn_id", "is_fraud"])
+    rows = checkpointed(_cash_outs(spark, tables_dir, ["txn_id", "is_fraud"]))
     out = sampling.split_by_fraction(
         rows,
         train={0: request.train_normal, 1: request.train_fraud},
@@ -151,10 +151,10 @@ def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the default run and its parts
 
 
-def default_detection(spark: SparkSession, tables_dir: str, request: RunRequest = DEFAULT, tie: str = "last"):
-    """The engine run for one request over the tables folder (lazy)."""
-    clean = detection.clean_for_runs(load_transfers(spark, tables_dir), [request])
-    return detection.detect(clean, [({}, request)], keys=[], tie=tie)
+def default_detection(spark: SparkSession, tables_dir: str, request: RunRequest = DEFAULT, tie: str = "last", carry=()):
+    """The engine run for one request over the tables folder; its rows keep the columns in ``carry``."""
+    clean = detection.clean_for_runs(load_transfers(spark, tables_dir), [request], extra=carry)
+    return detection.detect(clean, [({}, request)], keys=[], tie=tie, carry=carry)
 
 
 def run_and_save(spark: SparkSession, tables_dir: str, request: RunRequest, out_dir: str | None) -> DataFrame:
@@ -165,10 +165,16 @@ def run_and_save(spark: SparkSession, tables_dir: str, request: RunRequest, out_
     out = out_dir or new_work_dir(spark, "detection")
     write_table(tx.validate_transfers(load_transfers(spark, tables_dir)), out + "/quarantine")
     det = default_detection(spark, tables_dir, request)
+    save_run(det, out)
+    return det.report()
+
+
+def save_run(det: detection.Detection, out: str) -> DataFrame:
+    """Save the model table and the report of a single run under ``out``; returns the report."""
     write_table(model_with_threshold(det), out + "/model")
     summary = detection.run_summary(det).select(F.lit(0).alias("run_id"), "*")
     write_partitioned(summary, out + "/reports", ["run_id"])
-    return det.report()
+    return summary
 
 
 def detect_log_density(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -240,10 +246,14 @@ def detection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.detection_counts(det.scored, det.best)
 
 
-def train_and_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reusable model table: per feature mean, variance, ignored; epsilon, F1 and k on every row."""
-    det = default_detection(spark, tables_dir)
-    return model_with_threshold(det)
+def train_and_tune(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The reusable model table: per feature mean, variance, ignored; epsilon, F1 and k on every row.
+
+    It is saved under ``out_dir`` (a new folder under the work root by default) for later scoring.
+    """
+    out = out_dir or new_work_dir(spark, "model")
+    write_table(model_with_threshold(default_detection(spark, tables_dir)), out)
+    return spark.read.parquet(out)
 
 
 def model_with_threshold(det: detection.Detection) -> DataFrame:

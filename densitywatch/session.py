@@ -12,16 +12,6 @@ from pyspark.sql import functions as F
 # Largest number of rows a table may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
-# Settings that suit these jobs: adaptive execution re-plans joins and
-# partition counts from real sizes, and splits skewed join partitions.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate tables and streaming progress.
 
@@ -58,17 +48,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``limit`` rows.
-
-    Counting costs one small job; above the limit the table is returned as is
-    and Spark picks a shuffle join (adaptive execution can still turn it into a
-    broadcast once real sizes are known).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def bounded_collect(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> list:
     """Rows of a result whose size is bounded by the request, never row-level data; more than ``limit`` fails.
 
@@ -110,10 +89,6 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Request tables up to this many rows are embedded in plans as literals; larger ones are joined.
-LITERAL_ROW_LIMIT = 256
-
-
 def attach(df: DataFrame, small, keys, columns=None) -> DataFrame:
     """Add the columns of a small per-group table to the rows of their group (inner-join semantics).
 

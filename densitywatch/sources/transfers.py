@@ -66,11 +66,11 @@ def clean_transfers(transfers: DataFrame, columns: list[str] | None = None) -> D
 
     ``columns`` narrows the output (``txn_id`` is always kept) before copies
     are dropped, so the de-duplicating shuffle moves only what the caller uses.
-    The shuffle is an aggregation on ``txn_id`` with a map-side pre-aggregation,
+    Copies are equal in every column, so the shuffle is a hash aggregation with a map-side part,
     which removes most copies before any data moves.
     """
     cols = TRANSFER_COLUMNS if columns is None else ["txn_id"] + [c for c in columns if c != "txn_id"]
-    return valid_rows(transfers).select(*cols).dropDuplicates(["txn_id"])
+    return valid_rows(transfers).select(*cols).distinct()
 
 
 def clean_type_codes(transfers: DataFrame, columns: list[str] = ()) -> DataFrame:

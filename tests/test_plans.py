@@ -4,6 +4,8 @@ import pytest
 
 from conftest import tables_dir
 from densitywatch.plans import detection, ingest, scoring, transactions
+from densitywatch.session import checkpointed
+from densitywatch.sources import feed
 from densitywatch.sources import transfers as tx
 from densitywatch.sources.tables import read_table
 
@@ -48,3 +50,27 @@ def test_split_labelling_has_no_window_over_rows(spark, d):
 def test_validation_quarantine_is_hash_aggregated(spark, d):
     text = plan_text(tx.validate_transfers(read_table(spark, d, "transfers")))
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_feed_lines_are_split_once(spark, d):
+    lines = read_table(spark, d, "feed_lines")
+    for df in (feed.load_transaction_feed(lines), feed.feed_rejects(lines)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_runs_stage_the_clean_rows_once(spark, d):
+    staged = []
+    clean = detection.clean_for_runs(read_table(spark, d, "transfers"), [detection.RunRequest()])
+
+    def keep(rows):
+        staged.append(checkpointed(rows))
+        return staged[-1]
+
+    det = detection.detect(clean, [({}, detection.RunRequest(runs=120))], keys=["run_id"], materialize=keep)
+    assert [s.count() for s in staged] == [clean.count()]
+    assert det.report().select("run_id").distinct().count() == 120
+
+
+def test_clean_transfers_are_hash_aggregated(spark, d):
+    text = plan_text(tx.clean_transfers(read_table(spark, d, "transfers")))
+    assert "HashAggregate" in text and "SortAggregate" not in text
