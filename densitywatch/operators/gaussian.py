@@ -55,8 +55,15 @@ def fit_gaussian(
     for f in features:
         var = F.var_samp(f) if ddof == 1 else F.var_pop(f)
         aggs += [F.avg(f).alias(f"mean_{f}"), var.alias(f"_v_{f}")]
-    m = train.groupBy(*keys).agg(*aggs)
-    m = m.withColumn(
+    return finished_model(train.groupBy(*keys).agg(*aggs), features, keep)
+
+
+def finished_model(moments: DataFrame, features: Sequence[str], keep: dict[str, Column] | None = None) -> DataFrame:
+    """Models from moments: ``n`` and, for each feature ``f``, ``mean_f`` and ``_v_f`` (variance).
+
+    Adds the number of kept features and marks those that a model ignores.
+    """
+    m = moments.withColumn(
         "n", F.when(F.col("n") == 0, F.raise_error(F.lit("fit_gaussian: no training rows"))).otherwise(F.col("n"))
     )
     for f in features:
@@ -72,13 +79,19 @@ def fit_gaussian(
 
 def log_density_expr(features: Sequence[str]) -> Column:
     """Diagonal Gaussian log density over the model columns attached to a row."""
-    terms = []
-    for f in features:
-        v = F.col(f"var_{f}")
-        d = F.col(f) - F.col(f"mean_{f}")
-        use = F.col(f"keep_{f}") & ~F.col(f"ignored_{f}")
-        terms.append(F.when(use, F.log(v) + d * d / v).otherwise(F.lit(0.0)))
-    return F.lit(-0.5) * (F.col("k") * F.lit(LOG_2PI) + sum(terms, F.lit(0.0)))
+    used = [F.col(f"keep_{f}") & ~F.col(f"ignored_{f}") for f in features]
+    terms = [deviation_term(F.col(f), F.col(f"mean_{f}"), F.col(f"var_{f}")) for f in features]
+    return log_density_of(F.col("k"), [F.when(u, t).otherwise(F.lit(0.0)) for u, t in zip(used, terms)])
+
+
+def deviation_term(value: Column, mean: Column, variance: Column) -> Column:
+    d = value - mean
+    return F.log(variance) + d * d / variance
+
+
+def log_density_of(k: Column, terms: Sequence[Column]) -> Column:
+    """The log density of ``k`` features from the terms of those that are not ignored, summed in their order."""
+    return F.lit(-0.5) * (k * F.lit(LOG_2PI) + sum(terms, F.lit(0.0)))
 
 
 def model_columns(features: Sequence[str]) -> list[str]:

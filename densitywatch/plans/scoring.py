@@ -8,14 +8,11 @@ single narrow pass with no join.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from densitywatch.functions.powers import EXPONENT_BY_FEATURE, FEATURES
+from densitywatch.functions.powers import EXPONENT_BY_FEATURE, FEATURES, powered
 from densitywatch.operators import evaluate, gaussian, threshold
-from densitywatch.operators.gaussian import LOG_2PI
 from densitywatch.plans import detection
 from densitywatch.plans.transactions import default_detection, load_transfers, model_with_threshold
 from densitywatch.session import checkpointed, new_work_dir
@@ -36,17 +33,14 @@ def model_expression(model_table: DataFrame, powers: bool = True) -> tuple[Colum
         raise ValueError("a model table needs 1 to 64 feature rows")
     k = int(rows[0]["k"])
     eps = float(rows[0]["epsilon"])
-    total = F.lit(k * LOG_2PI)
+    terms = []
     for r in sorted(rows, key=lambda x: x["position"]):
         if r["ignored"]:
             continue
         f = r["feature"]
-        raw = detection.raw_feature(f)
-        x = F.pow(raw, F.lit(EXPONENT_BY_FEATURE[f])) if powers and EXPONENT_BY_FEATURE[f] != 1.0 else raw
-        m, v = float(r["mean"]), float(r["variance"])
-        d = x - F.lit(m)
-        total = total + F.lit(math.log(v)) + d * d / F.lit(v)
-    return F.lit(-0.5) * total, eps
+        value = powered(detection.raw_feature(f), EXPONENT_BY_FEATURE[f] if powers else 1.0)
+        terms.append(gaussian.deviation_term(value, F.lit(float(r["mean"])), F.lit(float(r["variance"]))))
+    return gaussian.log_density_of(F.lit(k), terms), eps
 
 
 def score_with_model(rows: DataFrame, model_table: DataFrame, powers: bool = True) -> DataFrame:
@@ -56,17 +50,19 @@ def score_with_model(rows: DataFrame, model_table: DataFrame, powers: bool = Tru
 
 
 def _clean_cash_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cols = ["txn_id", "is_fraud", "name_dest", "step", "old_balance_orig", "new_balance_orig"]
     raw = load_transfers(spark, tables_dir)
-    return tx.valid_rows(raw).filter(F.col("txn_type") == "CASH_OUT").select(*cols).distinct()
+    return tx.valid_rows(raw).filter(F.col("txn_type") == "CASH_OUT").select("txn_id", "name_dest").distinct()
 
 
 def score_all_transfers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and save the default model, score every clean cash-out with the saved table, write and return the scores."""
+    """Fit and save the default model, score every clean cash-out with it, write and return the scores.
+
+    The rows staged for fitting are the ones scored, so the delivered table is cleaned once.
+    """
     out = out_dir or new_work_dir(spark, "scored")
-    save_model(model_with_threshold(default_detection(spark, tables_dir)), out + "/model")
-    model = spark.read.parquet(out + "/model")
-    scored = score_with_model(_clean_cash_outs(spark, tables_dir), model)
+    det = default_detection(spark, tables_dir, carry=["name_dest"])
+    save_model(model_with_threshold(det), out + "/model")
+    scored = evaluate.flag_anomalies(det.scored, det.best)
     write_table(scored.select("txn_id", "score", "flagged", "is_fraud", "name_dest"), out + "/scores")
     return spark.read.parquet(out + "/scores")
 

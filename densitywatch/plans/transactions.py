@@ -7,6 +7,8 @@ engine in :mod:`densitywatch.plans.detection`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from densitywatch.plans import detection
 from densitywatch.plans.detection import RunRequest
 from densitywatch.sources import transfers as tx
 from densitywatch.schemas import TRANSFERS
-from densitywatch.session import checkpointed, new_work_dir
+from densitywatch.session import checkpointed, new_work_dir, small_table
 from densitywatch.sources.reports import write_partitioned, write_table
 from densitywatch.sources.tables import read_table
 
@@ -256,12 +258,30 @@ def train_and_tune(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return spark.read.parquet(out)
 
 
+def train_on(train: DataFrame, cross: DataFrame, out_dir: str, skip: Sequence[int] = DEFAULT_SKIP) -> DataFrame:
+    """The model table of :func:`train_and_tune` for given rows, saved under ``out_dir``.
+
+    Both tables hold clean transactions. Every row of ``train`` is fitted; ``cross`` tunes the threshold.
+    """
+    names = [FEATURES[p] for p in kept_positions(list(skip))]
+    model = small_table(gaussian.fit_gaussian(detection.with_features(train, names), names))
+    scored = gaussian.score_log_density(detection.with_features(cross, names), model, names)
+    _, best = threshold.threshold_sweep(scored)
+    write_table(saved_model(model, best, names), out_dir)
+    return train.sparkSession.read.parquet(out_dir)
+
+
 def model_with_threshold(det: detection.Detection) -> DataFrame:
+    return saved_model(det.model, det.best, det.features, det.keys)
+
+
+def saved_model(model: DataFrame, best: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Fitted models as one row per kept feature, with the threshold on every row."""
     pos = {FEATURES[p]: p for p in range(9)}
-    t = gaussian.model_table(det.model, det.features, det.keys, positions=pos).filter("kept")
-    t = gaussian.join_small(t, det.best.select(*det.keys, "epsilon", "f1"), det.keys)
+    t = gaussian.model_table(model, names, keys, positions=pos).filter("kept")
+    t = gaussian.join_small(t, best.select(*keys, "epsilon", "f1"), keys)
     return t.select(
-        *det.keys, "feature", "position", "mean", "variance", "ignored", F.col("k").cast("int").alias("k"), "epsilon", "f1"
+        *keys, "feature", "position", "mean", "variance", "ignored", F.col("k").cast("int").alias("k"), "epsilon", "f1"
     )
 
 
