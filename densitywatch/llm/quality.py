@@ -21,15 +21,19 @@ LEAST_WORDS = 50
 MOST_REPEATED_PCT = 50
 SYMBOLS = "[#*$%&|<>]"
 
+# Squared distance that one in a million normal vectors of four dimensions exceeds.
+FARTHEST = 33.4
+# Symbols for each character in words from which a text is rejected in a source without symbols. Menus and tables of
+# words with a sign between them have one for every five to fifteen letters; running text has far fewer.
+MOST_SYMBOLS = 0.05
+
 # Transformed statistics that are compared, with the least standard deviation each is taken to have.
 # Texts of a clean source can agree almost exactly in a statistic; without a floor, tiny deviations would reject them.
-STATISTICS = {"symbol_share": 0.08, "word_length": 0.12, "repeated_lines": 0.12, "repeated_words": 0.12}
+STATISTICS = {"symbol_share": (MOST_SYMBOLS / FARTHEST) ** 0.5, "word_length": 0.12, "repeated_lines": 0.12, "repeated_words": 0.12}
 # Concentration steps, each of which moves the estimate to the half of the texts nearest to it.
 STEPS = 3
 # A covariance of the nearest half is too small for the whole: the factor for normal data in four dimensions.
 HALF_TO_WHOLE = 2.1
-# Squared distance that one in a million normal vectors of four dimensions exceeds.
-FARTHEST = 33.4
 # Squared distances are counted in bins, so many to a factor of two.
 BINS = 4
 

@@ -40,6 +40,18 @@ def test_junk_is_rejected_and_clean_texts_stay(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
 
+def test_menus_and_tables_are_rejected(spark):
+    draw = random.Random(3)
+    words = lambda n: ["".join(draw.choice("abcdefghij") for _ in range(draw.randint(3, 9))) for _ in range(n)]
+    rows = [(i, " ".join(words(200))) for i in range(150)]
+    rows += [(i, " | ".join(words(80)) + "\n" + " ".join(words(40))) for i in range(1000, 1030)]
+    # A few symbols are no reason to reject a text.
+    rows += [(i, " ".join(words(100)) + " 5 % & $ 20 " + " ".join(words(100))) for i in range(150, 160)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'shop' AS source")
+    judged = quality.judge(df).collect()
+    assert {r.doc_id for r in judged if r.kept} == {*range(160)}
+
+
 def test_distance_is_mahalanobis(spark):
     values = np.random.default_rng(0).random((40, 4))
     df = spark.createDataFrame([("g", *map(float, v)) for v in values], ["k", *quality.NAMES])
