@@ -2,14 +2,14 @@
 
 Only the suffixes at places that the text itself selects are kept: the smallest hash of ``HEAD``
 words in every stretch, so that copies of a passage keep the same suffixes. Kept suffixes that start
-alike are sorted by how they go on; neighbours in that order share the longest passages, which are
-then extended to the left and to the right.
+alike are sorted by how they go on, compared with each other, and extended to the left and to the
+right. Where too many start alike to compare them all, as in a common notice, each window of words
+around them is looked up by its hash instead, which finds the same passages.
 """
 
 from __future__ import annotations
 
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,46 +18,64 @@ from pyspark.sql import functions as F
 
 from densitywatch.llm.corpus import map_slices, read_corpus, text_or_empty
 from densitywatch.llm.fingerprints import Sequences, least_places, split_words, word_hashes
+from densitywatch.session import checkpointed
 
 # Words of the shortest passage that counts, and of the stretch that selects a suffix.
 LEAST, HEAD = 50, 20
-# Neighbours in the sorted order that a suffix is compared with, in each direction.
-REACH = 8
-# Suffixes with the same head that are sorted together; more are dealt out by text.
-TOGETHER = 50_000
+# Most suffixes with the same head that are compared pair by pair.
+FEW = 9
 
 
-def kept_places(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the head and place of each kept suffix: one at least in every ``least`` words."""
-    grams = Sequences(words).grams(HEAD)
-    places = np.unique(least_places(grams, least - HEAD + 1))
-    return grams[places].view(np.int64), places
+def selected_suffixes(sequences: Sequences, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the head at each place, and the place of the suffix that each window of ``least`` words keeps."""
+    grams = sequences.grams(HEAD)
+    return grams.view(np.int64), least_places(grams, least - HEAD + 1)
 
 
 def suffix_heads(least: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    found = [(i, kept_places(word_hashes(split_words(t)), least)[0]) for i, t in zip(rows.column("id").to_pylist(), rows.column("text").to_pylist())]
-    heads = np.concatenate([h for _, h in found] or [np.zeros(0, np.int64)])
-    return pa.RecordBatch.from_arrays([pa.array(heads), pa.array(np.repeat(np.array([i for i, _ in found], np.int64), [len(h) for _, h in found]))], ["head", "id"])
+    found = []
+    for text in rows.column("text").to_pylist():
+        heads, selected = selected_suffixes(Sequences(word_hashes(split_words(text))), least)
+        found.append(heads[np.unique(selected)])
+    ids = np.repeat(rows.column("id").to_numpy(), [len(h) for h in found])
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *found])), pa.array(ids)], ["head", "id"])
 
 
-def suffixes_of(least: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """The kept suffixes with common heads, each with 16 bits of every word before it and from it on.
+KEYED = "key long, id long, place int, right binary, left binary"
 
-    ``right`` has the next ``least`` words, ``left`` the words before in reverse order; code 0 marks
-    the end of the text.
+
+def keyed_places(least: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The kept suffixes whose head a ``few`` share, by head, and the windows that keep one of ``many``, by content.
+
+    A suffix has 15 bits of every word around it: ``right`` has the next ``least`` words, ``left`` the
+    words before in reverse order; code 0 marks the end of the text. A window has neither.
     """
-    out = []
-    for i, text, heads in zip(*(rows.column(c).to_pylist() for c in ("id", "text", "heads"))):
+    windows, suffixes, codes_right, codes_left = [], [], [np.zeros((0, least), np.uint16)], [np.zeros((0, least), np.uint16)]
+    end = np.zeros(least, np.uint16)
+    for i, text, few, many in zip(*(rows.column(c).to_pylist() for c in ("id", "text", "few", "many"))):
         words = word_hashes(split_words(text))
-        common = {h["head"]: h["n"] for h in heads}
-        end = np.zeros(least, np.uint16)
-        codes = np.concatenate([end, (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1), end])
-        for head, place in zip(*(a.tolist() for a in kept_places(words, least))):
-            if head in common:
-                right, left = codes[place + least : place + 2 * least], codes[place : place + least][::-1]
-                out.append((head, common[head], i, place, right.tobytes(), left.tobytes()))
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 6, kinds)], ["head", "n", "id", "place", "right", "left"])
+        sequences = Sequences(words)
+        heads, selected = selected_suffixes(sequences, least)
+        if many:
+            starts = np.flatnonzero(np.isin(heads[selected], many))
+            windows.append((sequences.hashes(starts, starts + least).view(np.int64), np.full(len(starts), i), starts))
+        if few:
+            places = np.unique(selected)
+            places = places[np.isin(heads[places], few)]
+            suffixes.append((heads[places], np.full(len(places), i), places))
+            codes = np.concatenate([end, (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1), end])
+            around = np.lib.stride_tricks.sliding_window_view(codes, least)
+            codes_right.append(around[places + least])
+            codes_left.append(around[places][:, ::-1])
+    key, ids, place = (np.concatenate([np.zeros(0, np.int64), *a]) for a in (list(zip(*windows, *suffixes)) or [()] * 3))
+
+    def binary(codes: list[np.ndarray]) -> pa.Array:
+        table = np.concatenate(codes)
+        full = pa.Array.from_buffers(pa.binary(2 * least), len(table), [None, pa.py_buffer(table.tobytes())])
+        return pa.concat_arrays([pa.nulls(len(key) - len(table), pa.binary()), full.cast(pa.binary())])
+
+    columns = [pa.array(key), pa.array(ids), pa.array(place.astype(np.int32)), binary(codes_right), binary(codes_left)]
+    return pa.RecordBatch.from_arrays(columns, ["key", "id", "place", "right", "left"])
 
 
 def common_length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -66,27 +84,27 @@ def common_length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
 
 
-def compare_neighbours(least: int, batches):
-    """Spans of words around sorted suffixes that a neighbour shares; ``later`` if that one comes earlier in the corpus."""
+def compare_suffixes(least: int, batches):
+    """Spans of words around sorted suffixes that another with the same head shares; ``later`` if that one comes earlier in the corpus."""
     before = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([before, table]).combine_chunks() if before is not None else table
-        before = table.slice(max(0, table.num_rows - REACH))
+        # All that the next batch can still have to be compared with.
+        before = table.slice(max(0, table.num_rows - FEW + 1))
         n = table.num_rows
-        head, ids, place = (table.column(c).to_numpy() for c in ("head", "id", "place"))
+        head, ids, place = (table.column(c).to_numpy() for c in ("key", "id", "place"))
         right, left = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint16).reshape(n, least) for c in ("right", "left"))
         reach = {later: np.zeros((2, n), np.int64) for later in (False, True)}
-        # The order of the corpus too: it puts an earlier copy beside each later one.
-        orders = (np.arange(n), np.lexsort((place, ids, head)))
-        for order, step in product(orders, range(1, min(REACH, n - 1) + 1)):
-            a, b = order[:-step], order[step:]
-            a, b = a[head[a] == head[b]], b[head[a] == head[b]]
+        for step in range(1, min(FEW, n)):
+            a = np.flatnonzero(head[:-step] == head[step:])
+            b = a + step
             to_right, to_left = common_length(right[a], right[b]), common_length(left[a], left[b])
             long = to_right + to_left >= least
             a, b, lengths = a[long], b[long], np.stack([to_left[long], to_right[long]])
-            first = (ids[a] < ids[b]) | ((ids[a] == ids[b]) & (place[a] < place[b]))
-            for rows, later in ((a, ~first), (b, first)):
+            a_first = (ids[a] < ids[b]) | ((ids[a] == ids[b]) & (place[a] < place[b]))
+            b_first = (ids[b] < ids[a]) | ((ids[a] == ids[b]) & (place[b] < place[a]))
+            for rows, later in ((a, b_first), (b, a_first)):
                 reach[False][:, rows] = np.maximum(reach[False][:, rows], lengths)
                 reach[True][:, rows[later]] = np.maximum(reach[True][:, rows[later]], lengths[:, later])
         for later, (to_left, to_right) in reach.items():
@@ -95,23 +113,22 @@ def compare_neighbours(least: int, batches):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans], ["id", "start", "end", "later"])
 
 
-def joined(spans: list[dict]) -> list[dict]:
-    """Sorted spans with those that touch or overlap joined."""
-    done: list[dict] = []
-    for span in sorted(spans, key=lambda s: s["start"]):
-        if done and done[-1]["end"] >= span["start"]:
-            done[-1]["end"] = max(done[-1]["end"], span["end"])
-        else:
-            done.append(span)
-    return done
-
-
-SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+def joined(spans: pa.ListArray) -> pa.ListArray:
+    """The spans of each row in order, with those that touch or overlap joined."""
+    # Each row's places lie beyond all those of the row before.
+    shift = np.repeat(np.arange(len(spans)) << 32, spans.value_lengths().to_numpy())
+    start, end = (a.to_numpy() + shift for a in spans.flatten().flatten())
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    first = start > np.append(-1, end[:-1])
+    start, end = start[first], end[np.append(first[1:], True)[: len(first)]]
+    offsets = np.searchsorted(start, np.arange(len(spans) + 1) << 32).astype(np.int32)
+    places = [pa.array((a & 0xFFFFFFFF).astype(np.int32)) for a in (start, end)]
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(places, ["start", "end"]))
 
 
 def join_spans(rows: pa.RecordBatch) -> pa.RecordBatch:
-    every, later = (pa.array(map(joined, rows.column(c).to_pylist()), SPANS) for c in ("repeats", "later"))
-    return pa.RecordBatch.from_arrays([rows.column("id"), every, later], ["id", "repeats", "later"])
+    return pa.RecordBatch.from_arrays([rows.column("id"), joined(rows.column("repeats")), joined(rows.column("later"))], ["id", "repeats", "later"])
 
 
 def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = LEAST) -> DataFrame:
@@ -123,13 +140,19 @@ def repeated_passages(df: DataFrame, doc_id: str = "doc_id", text: str = "text",
     share their spans. Null, empty and short texts have no passages.
     """
     docs = df.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"), text_or_empty(text).alias("text"))
-    heads = map_slices(docs, partial(suffix_heads, least), "head long, id long")
+    heads = checkpointed(map_slices(docs, partial(suffix_heads, least), "head long, id long"), "heads")
     common = heads.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    per_text = heads.join(common, "head").groupBy("id").agg(F.collect_set(F.struct("head", "n")).alias("heads"))
-    suffixes = map_slices(docs.join(per_text, "id"), partial(suffixes_of, least), "head long, n long, id long, place int, right binary, left binary")
-    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / TOGETHER))
-    ordered = suffixes.withColumn("part", part).repartition("head", "part").sortWithinPartitions("head", "part", "right", "left", "id", "place")
-    spans = ordered.drop("part", "n").mapInArrow(partial(compare_neighbours, least), "id long, start int, end int, later boolean")
+    shared = lambda kind: F.collect_set(F.when(kind, F.col("head")))
+    per_text = heads.join(common, "head").groupBy("id").agg(shared(F.col("n") <= FEW).alias("few"), shared(F.col("n") > FEW).alias("many"))
+    keyed = checkpointed(map_slices(docs.join(per_text, "id"), partial(keyed_places, least), KEYED), "suffixes")
+
+    ordered = keyed.where("right IS NOT NULL").repartition("key").sortWithinPartitions("key", "right", "left", "id", "place")
+    compared = ordered.mapInArrow(partial(compare_suffixes, least), "id long, start int, end int, later boolean")
+    windows = keyed.where("right IS NULL").select("key", "id", "place")
+    firsts = windows.groupBy("key").agg(F.min(F.struct("id", "place")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = F.struct("id", "place") > F.col("first")
+    looked_up = windows.join(firsts, "key").select("id", F.col("place").alias("start"), (F.col("place") + least).alias("end"), later.alias("later"))
+    spans = compared.unionByName(looked_up)
     span = F.struct("start", "end")
     found = spans.groupBy("id").agg(F.collect_list(span).alias("repeats"), F.collect_list(F.when(F.col("later"), span)).alias("later"))
     spans = "array<struct<start: int, end: int>>"

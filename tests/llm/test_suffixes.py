@@ -20,6 +20,11 @@ def expected(rows, least=50):
     return found
 
 
+def covered(df):
+    cover = lambda spans: {w for s in spans for w in range(s.start, s.end)}
+    return {r.doc_id: (cover(r.repeats), cover(r.later)) for r in suffixes.repeated_passages(df).collect()}
+
+
 def test_equals_all_windows(spark):
     draw = random.Random(11)
     some = lambda n: [f"w{draw.randrange(9000)}" for _ in range(n)]
@@ -33,11 +38,20 @@ def test_equals_all_windows(spark):
         rows.append((i, " ".join(words)))
     rows += [(300, rows[3][1]), (301, None), (302, ""), (303, " ".join(["same"] * 49))]
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("head", suffixes.F.lit("old"))
-    cover = lambda spans: {w for s in spans for w in range(s.start, s.end)}
-    found = {r.doc_id: (cover(r.repeats), cover(r.later)) for r in suffixes.repeated_passages(df).collect()}
-    right = expected(rows)
-    assert found.keys() == right.keys()
-    assert sum(found[i] == right[i] for i in right) >= 0.97 * len(right)
+    assert covered(df) == expected(rows)
+
+
+def test_passages_that_end_in_a_common_notice(spark):
+    draw = random.Random(12)
+    some = lambda n: [f"w{draw.randrange(9000)}" for _ in range(n)]
+    notice = some(45)
+    rows = []
+    for i in range(0, 400, 2):
+        shared = some(10)
+        rows += [(k, " ".join([*some(30), *shared, *notice, *some(draw.choice([0, 3]))])) for k in (i, i + 1)]
+    # One passage in many texts has one first copy.
+    rows += [(k, " ".join([*some(5), *notice, *notice, *some(5)])) for k in range(400, 460)]
+    assert covered(spark.createDataFrame(rows, "doc_id long, text string")) == expected(rows)
 
 
 def test_repeated_rows_and_no_texts(spark):
