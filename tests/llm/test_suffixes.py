@@ -60,3 +60,11 @@ def test_repeated_rows_and_no_texts(spark):
     found = {r.doc_id: (len(r.repeats), len(r.later)) for r in suffixes.repeated_passages(df).collect()}
     assert found == {-(2**63): (1, 0), 1: (1, 1)}
     assert suffixes.repeated_passages(df.limit(0)).count() == 0
+
+
+def test_one_copy_stays_of_a_passage_in_very_many_texts(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    df = spark.range(60_000).select(suffixes.F.col("id").alias("doc_id"), suffixes.F.lit(passage).alias("text"))
+    found = suffixes.repeated_passages(df)
+    assert found.count() == 60_000
+    assert [r.doc_id for r in found.where("size(later) = 0").collect()] == [0]
