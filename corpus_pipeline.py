@@ -23,9 +23,11 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    copies = similar.near_duplicates(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group. Rows count one by one, also where ids repeat or are missing."""
+    rows = checkpointed(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    classes = similar.near_duplicates(rows, "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = classes.groupBy("class_id").agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,3 +19,11 @@ def test_stages_take_effect(spark, tmp_path):
     assert found.keys() == {*range(40), 53}
     assert "hunter2" not in found[53].text and found[53].text.endswith("[secret]")
     assert all(found[i].text == texts[i] and found[i].n_tokens > 0 for i in range(40))
+
+
+def test_near_copies_are_dropped_row_by_row(spark):
+    text = lambda stem: " ".join(f"{stem}{i}" for i in range(60))
+    rows = [(5, text("a")), (1, text("a")), (7, text("b")), (7, text("a")), (8, text("c")), (8, text("c")), (None, text("d")), (None, text("d")), (None, text("e")), (9, None), (9, "")]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    right = [(1, text("a")), (7, text("b")), (8, text("c")), (None, text("d")), (None, text("e")), (9, None), (9, "")]
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, right))
