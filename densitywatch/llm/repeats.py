@@ -1,10 +1,10 @@
-"""Remove passages that a corpus already holds, by factoring texts against reference blocks.
+"""Remove passages that a corpus already holds, by matching blocks of texts with reference blocks.
 
 Every text is cut into blocks at places that its own words select, so that a copied passage is cut
-alike wherever it stands. The first occurrence of each block is the reference. A text is then parsed
-from left to right into factors: runs of blocks that the reference holds, and the rest. Where a
-factor ends, a passage may go on for a part of a block; there each window of words is compared by
-itself with the windows of the reference blocks cut at the same words.
+alike wherever it stands. The first occurrence of each block is the reference, and later blocks with
+the same content are found by its hash. A passage may also cover a part of a block; so in blocks
+without such a copy each window of words is compared by itself with the windows of the other blocks
+cut at the same words.
 """
 
 from __future__ import annotations
