@@ -135,29 +135,24 @@ def model_table(model: DataFrame, features: Sequence[str], keys: Sequence[str] =
     return t.select(*list(keys), "_f.feature", "_f.position", "n", "_f.mean", "_f.variance", "_f.ignored", "_f.kept", "k")
 
 
-def second_moments(df: DataFrame, features: Sequence[str], centred: bool) -> np.ndarray:
-    """k x k matrix of E[x_i x_j] (or the population covariance when ``centred``) in one aggregate.
+def second_moments(df: DataFrame, features: Sequence[str], centred: bool) -> tuple[np.ndarray, np.ndarray]:
+    """k x k matrix of E[x_i x_j] (or the population covariance when ``centred``) and the means, in one aggregate.
 
-    Only the k(k+1)/2 sums reach the Spark driver, never rows.
+    Covariances are summed around running means, so that a mean that is large beside the spread costs
+    no digits. Only the k(k+1)/2 sums reach the Spark driver, never rows.
     """
-    k = len(features)
-    aggs = [F.count(F.lit(1)).alias("m")]
-    for f in features:
-        aggs.append(F.avg(f).alias(f"mu_{f}"))
-    for i in range(k):
-        for j in range(i, k):
-            aggs.append(F.avg(F.col(features[i]) * F.col(features[j])).alias(f"p_{i}_{j}"))
-    row = df.agg(*aggs).first()
-    if row["m"] == 0:
+    pairs = [(i, j) for i in range(len(features)) for j in range(i, len(features))]
+
+    def moment(a: str, b: str) -> Column:
+        return F.covar_pop(a, b) if centred else F.avg(F.col(a) * F.col(b))
+
+    row = df.agg(F.array(*[F.avg(f) for f in features]), F.array(*[moment(features[i], features[j]) for i, j in pairs])).first()
+    if None in row[0]:
         raise ValueError("no rows to fit")
-    mu = np.array([row[f"mu_{f}"] for f in features], dtype=float)
-    mat = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            mat[i, j] = mat[j, i] = row[f"p_{i}_{j}"]
-    if centred:
-        mat = mat - np.outer(mu, mu)
-    return mat, mu, int(row["m"])
+    mat = np.zeros((len(features), len(features)))
+    for (i, j), value in zip(pairs, row[1]):
+        mat[i, j] = mat[j, i] = value
+    return mat, np.array(row[0])
 
 
 def score_density_full_cov(
@@ -170,7 +165,7 @@ def score_density_full_cov(
     quadratic form is a column expression with those constants. A covariance
     of rank below k gives null scores.
     """
-    cov, mu, _ = second_moments(train, features, centred=True)
+    cov, mu = second_moments(train, features, centred=True)
     k = len(features)
     # Rank is decided on features scaled to unit variance, so that units do not matter.
     scale = np.sqrt(np.maximum(np.diag(cov), 0.0))

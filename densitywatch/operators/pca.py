@@ -50,7 +50,7 @@ def principal_components(df: DataFrame, features: Sequence[str]) -> tuple[np.nda
     Each component's sign makes its largest-magnitude loading positive (the
     earliest feature on ties).
     """
-    mat, _, _ = second_moments(df, features, centred=False)
+    mat, _ = second_moments(df, features, centred=False)
     vals, vecs = np.linalg.eigh(mat)
     order = np.argsort(-vals, kind="stable")
     vals, vecs = vals[order], vecs[:, order]

@@ -51,11 +51,14 @@ def numeric_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("reason", numeric_reason()).filter(F.col("reason").isNotNull())
 
 
-def holdout_counts(valid: DataFrame, share: float = DEFAULT_HOLDOUT_SHARE) -> tuple[dict, dict]:
-    """Per-class cross and test counts of floor(share x class size), from one small aggregate."""
-    sizes = {int(r["c"]): int(r["n"]) for r in valid.groupBy(F.col("is_fraud").cast("int").alias("c")).count().withColumnRenamed("count", "n").collect()}
-    counts = {c: int(share * sizes.get(c, 0)) for c in (0, 1)}
-    return dict(counts), dict(counts)
+def holdout_counts(valid: DataFrame, cross: dict | None = None, test: dict | None = None) -> tuple[dict, dict]:
+    """The cross and test counts of both classes; one that is not given is a fifth of its class, rounded down."""
+    given = [dict(cross or {}), dict(test or {})]
+    if any(c not in counts for counts in given for c in (0, 1)):
+        rows = valid.groupBy(F.col("is_fraud").cast("int").alias("label")).agg(F.count(F.lit(1)).alias("n")).collect()
+        fifth = {0: 0, 1: 0} | {r["label"]: int(DEFAULT_HOLDOUT_SHARE * r["n"]) for r in rows}
+        given = [fifth | counts for counts in given]
+    return given[0], given[1]
 
 
 @dataclass
@@ -77,8 +80,7 @@ def density_run(
 ) -> DensityRun:
     """Split by counts, fit population variances on train, score density, tune epsilon, flag."""
     valid = valid_rows(spark, tables_dir)
-    if cross is None or test is None:
-        cross, test = holdout_counts(valid)
+    cross, test = holdout_counts(valid, cross, test)
     feats = NUMERIC_FEATURES
     rows = valid.select(
         "row_id",
@@ -113,7 +115,8 @@ def detect_density(
 ) -> DataFrame:
     """One row: best_i, epsilon, cross F1, outcome counts, diff and training rows below epsilon.
 
-    ``cross`` and ``test`` give the rows to hold out of each class (``{0: normal, 1: frauds}``).
+    ``cross`` and ``test`` give the rows to hold out of each class (``{0: normal, 1: frauds}``). Each of the
+    four counts can be set alone; the others are a fifth of their class.
 
     The quarantined prototype rows and every row's outcome label are written
     under ``out_dir`` (a new folder under the work root by default).
@@ -135,10 +138,10 @@ def detect_density_powered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect_density(spark, tables_dir, powers=True)
 
 
-def split_by_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each valid prototype row's split by per-class counts in hash order."""
+def split_by_count(spark: SparkSession, tables_dir: str, cross: dict | None = None, test: dict | None = None) -> DataFrame:
+    """Each valid prototype row's split by per-class counts in hash order; counts are set as in :func:`detect_density`."""
     valid = valid_rows(spark, tables_dir)
-    cross, test = holdout_counts(valid)
+    cross, test = holdout_counts(valid, cross, test)
     return sampling.split_by_count(valid.select("row_id", "is_fraud"), cross, test).select("row_id", "is_fraud", "split")
 
 

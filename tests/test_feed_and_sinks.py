@@ -39,6 +39,9 @@ def feed_lines(spark):
         "36,REVERSAL,1000,C106,0.0,1000.00,C206,3000.00,2000.00,0,0",
         "5,PAYMENT,1.0",
         "7,PAYMENT,1.0,C1,1,1,M2,0,0,2,0",
+        "3\r,PAYMENT,1.0,C1,1,1,M2,0,0,0,0",
+        "3,PAYMENT,5.0\r,C1,1,1,M2,0,0,0,0",
+        "3,PAYMENT,5.0,C1,1,1,M2,0,0,0,0\r\r",
     ]
     rows = [(100 + i, "a.csv", i + 1, T0, line) for i, line in enumerate(a)]
     rows += [(200 + i, "a.csv", i + 1, T0 + dt.timedelta(days=1), line) for i, line in enumerate(a)]
@@ -52,7 +55,7 @@ def test_feed_records_and_rejects(spark, feed_lines):
     assert recs[("a.csv", 3)]["txn_type"] == "TRANSFER" and recs[("a.csv", 3)]["is_flagged_fraud"] == 1
     assert recs[("a.csv", 6)]["amount"] == 1000.0 and recs[("a.csv", 6)]["old_balance_orig"] == 1024.0
     rej = {(r["line_no"]): r["reason"] for r in feed.feed_rejects(feed_lines).collect()}
-    assert rej == {7: "number", 8: "negative", 9: "account", 10: "type", 11: "fields", 12: "number"}
+    assert rej == {7: "number", 8: "negative", 9: "account", 10: "type", 11: "fields", 12: "number", 13: "number", 14: "number", 15: "number"}
     with pytest.raises(Exception):
         feed.load_transaction_feed(feed_lines, strict=True).collect()
 
@@ -166,6 +169,31 @@ def test_merge_adds_records_that_arrive_later_in_a_merged_week(spark, tmp_path):
         assert merged.count() == merged.select("txn_id").distinct().count() == expected
 
 
+def test_merge_of_an_empty_table_and_of_records_with_the_last_arrival_time(spark, tmp_path):
+    target = str(tmp_path / "clean")
+    rows = _transfer_rows(spark, [1, 2, 3], 2)
+    # The second record arrives in a later delivery, stamped with the same time as the first.
+    for day, ids in enumerate([[], [1], [1, 2], [1, 2, 3]]):
+        rows.filter(F.col("txn_id").isin(ids)).write.parquet(f"{tmp_path}/{day}/transfers.parquet")
+        merged = ingest.merge_clean_transfers(spark, f"{tmp_path}/{day}", target)
+        assert merged.schema == TRANSFERS and sorted(r.txn_id for r in merged.collect()) == ids
+
+
+def test_hours_are_published_when_their_allowance_has_passed(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    model = spark.createDataFrame([("step", 0, 1.0, 1.0, False, 1, -50.0, 1.0)], "feature string, position int, mean double, variance double, ignored boolean, k int, epsilon double, f1 double")
+    expected = [(2, []), (4, []), (5, [(1, 0)]), (30, [(1, 1)])]  # rows and late rows of the hour from 1 to 2 o'clock
+    for k, (arrival, published) in enumerate(expected):
+        at = dt.datetime(2026, 3, 2) + dt.timedelta(hours=arrival)
+        hour = 1 if arrival in (2, 30) else arrival
+        row = (k, 1, "CASH_OUT", 1.0, "C1", 1.0, 0.0, "C2", 0.0, 1.0, 0, 0, dt.datetime(2026, 3, 2, hour % 24), at)
+        _land(spark.createDataFrame([row], TRANSFERS), landing, f"f{k}", 1_700_000_000 + k)
+        st.stream_alert_counts_hourly(spark, landing, model, out, ck)
+        hours = st.published_hours(spark, out).filter(F.hour("window_start") == 1)
+        assert [(r.rows, r.late_dropped) for r in hours.collect()] == published
+
+
 def test_feed_stream_takes_the_rest_of_a_split_delivery(spark, tmp_path):
     landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
     os.makedirs(landing)
@@ -184,6 +212,10 @@ def test_full_covariance_density_does_not_depend_on_units(spark):
     off, cov = values - values.mean(0), np.cov(values.T, bias=True)
     right = -0.5 * (np.einsum("ij,jk,ik->i", off, np.linalg.inv(cov), off) + np.linalg.slogdet(cov)[1] + 3 * np.log(2 * np.pi)) - 6 * np.log(10)
     np.testing.assert_allclose(np.sort(found.log_density), np.sort(right), rtol=1e-6)
+    # A mean that is huge beside the spread costs no accuracy.
+    far = spark.createDataFrame((values + 1e8).tolist(), ["a", "b", "c"])
+    found = gaussian.score_density_full_cov(far, far, ["a", "b", "c"]).toPandas()
+    np.testing.assert_allclose(np.sort(found.log_density), np.sort(right + 6 * np.log(10)), rtol=1e-6)
     dependent = train.withColumn("c", F.col("a") * 5)
     assert gaussian.score_density_full_cov(dependent, dependent, ["a", "b", "c"]).where("log_density is not null").isEmpty()
 
