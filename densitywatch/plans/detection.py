@@ -81,6 +81,8 @@ class Detection:
     best: DataFrame
     counts: DataFrame
     requests: DataFrame
+    # Exponents used instead of the fixed ones, by feature.
+    exponents: dict[str, float]
 
     def report(self) -> DataFrame:
         """Per run and split: counts plus the chosen best_i, epsilon and cross F1."""
@@ -170,19 +172,24 @@ def expand_runs(clean: DataFrame, spec: DataFrame) -> DataFrame:
 
 
 def with_features(
-    rows: DataFrame, features: Sequence[str], powers: Column | bool = True, encoded: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    powers: Column | bool = True,
+    encoded: bool = False,
+    exponents: dict[str, float] | None = None,
 ) -> DataFrame:
     """Add one double column per feature: the raw value, raised to its exponent when ``powers``.
 
     With ``encoded`` the rows already hold raw numeric feature values (as
     :func:`clean_for_runs` gives them); otherwise they are computed from the
-    record's columns.
+    record's columns. ``exponents`` replace the fixed exponents of the features they name.
     """
+    used = EXPONENT_BY_FEATURE | (exponents or {})
     p = F.lit(powers) if isinstance(powers, bool) else powers
     exprs = {}
     for f in features:
         raw = F.col(f).cast("double") if encoded else raw_feature(f)
-        exprs[f] = F.when(p, powered(raw, EXPONENT_BY_FEATURE[f])).otherwise(raw)
+        exprs[f] = F.when(p, powered(raw, used[f])).otherwise(raw)
     return rows.withColumns(exprs)
 
 
@@ -213,12 +220,14 @@ def detect(
     tie: str = "last",
     materialize=True,
     carry: Sequence[str] = (),
+    exponents: dict[str, float] | None = None,
 ) -> Detection:
     """Evaluate a batch of run requests over clean rows; see the module docstring.
 
     ``keys`` name the run key columns (``run_id``, ``config_id``, ``txn_type``
     or any key given in the request key values). ``carry`` names columns of
-    ``clean`` to keep on every row (for example ``name_dest``).
+    ``clean`` to keep on every row (for example ``name_dest``). ``exponents``
+    replace the fixed exponents of the features they name, in all runs.
 
     The clean rows, which every later step reads, are checkpointed to the session's checkpoint folder (one eager write)
     unless ``materialize`` is false or a callable to use instead; this cuts
@@ -237,7 +246,7 @@ def detect(
         clean = checkpointed(clean)
     elif materialize:
         clean = materialize(clean)
-    rows = with_features(expand_runs(clean, spec), feats, F.col("_powers"), encoded=True)
+    rows = with_features(expand_runs(clean, spec), feats, F.col("_powers"), encoded=True, exponents=exponents)
     keep_cols = [f"keep_{f}" for f in feats]
     rows = rows.select(
         *keys, "txn_id", "is_fraud", *carry, *feats, "_seed", "_tn", "_tf", "_cn", "_cf", "_exact", *keep_cols
@@ -260,7 +269,7 @@ def detect(
     rng = small_table(threshold.score_range(cross, keys))
     curve, best = threshold.threshold_sweep(cross, keys, rng=rng, tie=tie)
     counts = evaluate.detection_counts(scored, best, keys, splits=("train", "cross", "test"))
-    return Detection(keys, feats, split_rows, model, scored, curve, best, counts, spec)
+    return Detection(keys, feats, split_rows, model, scored, curve, best, counts, spec, exponents or {})
 
 
 def run_summary(det: Detection, types_by_key: DataFrame | None = None) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from densitywatch.functions.powers import NUMERIC_EXPONENTS, NUMERIC_FEATURES, powered
 from densitywatch.operators import evaluate, gaussian, pca, sampling, threshold
 from densitywatch.session import checkpointed, new_work_dir, small_table
-from densitywatch.sources.reports import write_table
+from densitywatch.sources import feed
+from densitywatch.sources.copies import numbered_copies
+from densitywatch.sources.reports import write_partitioned, write_table
 from densitywatch.sources.tables import read_table
 
 # Share of each class drawn for cross-validation and again for test when no
@@ -78,8 +80,12 @@ def density_run(
     test: dict | None = None,
     seed: int = 42,
 ) -> DensityRun:
+    """The density run over the valid prototype rows of a tables folder; see :func:`run_on`."""
+    return run_on(valid_rows(spark, tables_dir), powers, cross, test, seed)
+
+
+def run_on(valid: DataFrame, powers: bool = False, cross: dict | None = None, test: dict | None = None, seed: int = 42) -> DensityRun:
     """Split by counts, fit population variances on train, score density, tune epsilon, flag."""
-    valid = valid_rows(spark, tables_dir)
     cross, test = holdout_counts(valid, cross, test)
     feats = NUMERIC_FEATURES
     rows = valid.select(
@@ -121,9 +127,14 @@ def detect_density(
     The quarantined prototype rows and every row's outcome label are written
     under ``out_dir`` (a new folder under the work root by default).
     """
-    run = density_run(spark, tables_dir, powers, cross, test)
     target = out_dir or new_work_dir(spark, "density-run")
     write_table(numeric_rejects(spark, tables_dir), target + "/quarantine")
+    return save_outcomes(density_run(spark, tables_dir, powers, cross, test), target)
+
+
+def save_outcomes(run: DensityRun, target: str) -> DataFrame:
+    """Write every row's outcome under ``target``; returns the totals as one row."""
+    spark = run.rows.sparkSession
     write_table(evaluate.classify_outcomes(run.flagged).select("row_id", "split", "outcome", "outcome_code", "flagged"), target + "/outcomes")
     out = spark.read.parquet(target + "/outcomes")
     below = out.agg(F.count_if((F.col("split") == "train") & F.col("flagged")).alias("train_below"))
@@ -240,3 +251,45 @@ def pca_view_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     z = checkpointed(pca.standardize(out, NUMERIC_FEATURES, keep=["row_id", "outcome"]))
     _, vecs = pca.principal_components(z, NUMERIC_FEATURES)
     return pca.project(z, NUMERIC_FEATURES, vecs, 2, keep=["row_id", "outcome"]).select("row_id", "pc1", "pc2", "outcome")
+
+
+def staged_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Check numeric CSV lines once and write them, the invalid ones apart, under ``out_dir``."""
+    checked = feed.check_numeric_lines(lines)
+    write_partitioned(checked, out_dir, ["valid"])
+    return lines.sparkSession.read.schema(checked.schema).parquet(out_dir)
+
+
+def detect_density_in_lines(lines: DataFrame, out_dir: str | None = None, cross: dict | None = None, test: dict | None = None) -> DataFrame:
+    """The density run straight from numeric CSV lines, on raw and on powered features: one row each.
+
+    ``lines`` has ``line_id`` and ``line``, as :func:`densitywatch.sources.feed.numeric_csv_lines` reads them
+    from files. A row's key is its line's text and a number among equal lines, so the order of lines and
+    files does not matter. Hold-out counts are set as in :func:`detect_density`. All lines, with the
+    invalid ones apart, and the outcomes of both runs are written under ``out_dir``.
+    """
+    spark = lines.sparkSession
+    out = out_dir or new_work_dir(spark, "numeric-lines")
+    staged = staged_lines(lines, out + "/lines")
+    counts = staged.agg(F.count_if("valid").alias("rows"), F.count_if(~F.col("valid")).alias("rejected"))
+    valid = checkpointed(numbered_copies(staged.filter("valid").drop("line_id", "valid"), "line", "row_id"))
+    reports = []
+    for powers in (False, True):
+        report = save_outcomes(run_on(valid, powers, cross, test), f"{out}/powered={powers}".lower())
+        reports.append(gaussian.join_small(report, counts, []).select(F.lit(powers).alias("powered"), "rows", "rejected", *report.columns))
+    return reports[0].union(reports[1])
+
+
+def pca_views_of_lines(lines: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Two-component views of all valid numeric CSV lines, from raw and from standardised features.
+
+    The lines, with the invalid ones apart, are written under ``out_dir``.
+    """
+    staged = staged_lines(lines, out_dir or new_work_dir(lines.sparkSession, "numeric-lines"))
+    raw = [f"raw_{f}" for f in NUMERIC_FEATURES]
+    valid = staged.filter("valid").withColumns({r: F.col(f) for r, f in zip(raw, NUMERIC_FEATURES)})
+    rows = checkpointed(pca.standardize(valid, NUMERIC_FEATURES, keep=["line_id", "is_fraud", *raw]))
+    for names, view in ((raw, "raw"), (NUMERIC_FEATURES, "std")):
+        _, vecs = pca.principal_components(rows, names)
+        rows = pca.project(rows, names, vecs, 2, keep=rows.columns).withColumnsRenamed({"pc1": f"{view}_pc1", "pc2": f"{view}_pc2"})
+    return rows.select("line_id", "raw_pc1", "raw_pc2", "std_pc1", "std_pc2", "is_fraud")

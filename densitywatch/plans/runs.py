@@ -7,6 +7,7 @@ so a batch of R runs costs one pass per step, not R separate jobs.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,20 +122,33 @@ def run_configs_to_reports(spark: SparkSession, tables_dir: str, report_dir: str
 
 
 def report_configured_runs(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
-    """The full report of every run of every valid request: sizes, counts, ratios, threshold, means and variances.
+    """The full report of every run of every valid request on the clean transactions; see :func:`report_requests`."""
+    transfers = load_transfers(spark, tables_dir)
+    return report_requests(
+        read_table(spark, tables_dir, "run_configs"),
+        lambda requests: detection.clean_for_runs(transfers, requests),
+        report_dir or new_work_dir(spark, "configured-runs"),
+    )
+
+
+def report_requests(settings_table: DataFrame, rows: Callable[[list[RunRequest]], DataFrame], out: str) -> DataFrame:
+    """Run every valid request of a settings table and report each run in full: sizes, counts, ratios, threshold, model.
 
-    One report per (config, run) is written under ``report_dir``, and the rejected requests beside them.
-    A run without training rows has no report. ``elapsed_ms`` is the wall time of the batch of runs.
+    ``rows`` returns the input of the runs for the requests given. One report per (config, run) is written
+    under ``out``, and the rejected requests beside them. A run without training or cross rows has no
+    report. ``elapsed_ms`` is the wall time of the batch of runs.
     """
-    out = report_dir or new_work_dir(spark, "configured-runs")
+    spark = settings_table.sparkSession
     start = time.time()
-    write_partitioned(validate_run_configs(spark, tables_dir).filter(~F.col("valid")), out + "/rejected", ["config_id"])
-    reqs = configs.valid_requests(read_table(spark, tables_dir, "run_configs"))
+    write_partitioned(configs.validate_run_configs(settings_table).filter(~F.col("valid")), out + "/rejected", ["config_id"])
+    reqs = configs.valid_requests(settings_table)
+    if not reqs:
+        raise ValueError("no valid run request")
     settings = spark.createDataFrame(
         [(c, run, list(r.types), r.kept()) for c, r in reqs for run in range(r.runs)],
         "config_id int, run_id int, types array<string>, positions array<int>",
     )
-    det = config_detection(spark, tables_dir)
+    det = detection.detect(rows([r for _, r in reqs]), [({"config_id": c}, r) for c, r in reqs], keys=["config_id", "run_id"])
     of_split = [
         F.sum(F.when(F.col("split") == s, F.col(c)).otherwise(0)).alias(f"{s}_{c}")
         for s in ("cross", "test")

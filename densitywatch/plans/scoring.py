@@ -38,7 +38,8 @@ def model_expression(model_table: DataFrame, powers: bool = True) -> tuple[Colum
         if r["ignored"]:
             continue
         f = r["feature"]
-        value = powered(detection.raw_feature(f), EXPONENT_BY_FEATURE[f] if powers else 1.0)
+        exponent = r["exponent"] if "exponent" in model_table.columns else EXPONENT_BY_FEATURE[f]
+        value = powered(detection.raw_feature(f), exponent if powers else 1.0)
         terms.append(gaussian.deviation_term(value, F.lit(float(r["mean"])), F.lit(float(r["variance"]))))
     return gaussian.log_density_of(F.lit(k), terms), eps
 
@@ -196,3 +197,51 @@ def feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return long.select(
         "_s.feature", "is_fraud", "_s.powered", "_s.n", "_s.mean", "_s.variance", "_s.min", "_s.max", "_s.skewness"
     )
+
+
+def review_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frauds, and their amounts, among the first 1 %, 2 %, ... 100 % of the test cash-outs in review order."""
+    det = default_detection(spark, tables_dir, carry=["amount"])
+    return caught_by_review(det.scored.filter(F.col("split") == "test"))
+
+
+def caught_by_review(rows: DataFrame) -> DataFrame:
+    """What reviewing each whole percentage of ``rows`` catches, the lowest score first (ties: the lowest txn_id).
+
+    Rows are sorted over many tasks, and a row's rank is its place in its part of the order after the sizes
+    of the parts before it. Rows are then only counted by percentage.
+    """
+    ordered = rows.select("score", "txn_id", "is_fraud", "amount").repartitionByRange("score", "txn_id").sortWithinPartitions("score", "txn_id")
+    # The id numbers the rows of a partition from 0 in its lower 33 bits and has the partition above them.
+    place = F.monotonically_increasing_id()
+    ordered = checkpointed(ordered.select("*", F.shiftright(place, 33).alias("part"), place.bitwiseAND((1 << 33) - 1).alias("place")), "review")
+    parts = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("size"))
+    before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select("part", before.alias("before"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    fraud = F.col("is_fraud") == 1
+    percent = F.floor((F.col("before") + F.col("place")) * 100 / F.col("total")).cast("int") + 1
+    counts = gaussian.join_small(ordered, parts, ["part"]).groupBy(percent.alias("percent")).agg(
+        F.first("total").alias("total"),
+        F.max("score").alias("score_limit"),
+        F.count_if(fraud).alias("frauds"),
+        F.sum(F.when(fraud, F.col("amount")).otherwise(0.0)).alias("fraud_amount"),
+    )
+    every = counts.groupBy().agg(F.max("total").alias("total")).filter("total > 0").select("total", F.explode(F.sequence(F.lit(1), F.lit(100))).alias("percent"))
+    upto = Window.orderBy("percent")
+    whole = Window.partitionBy()
+    curve = every.join(counts.drop("total"), "percent", "left").select(
+        "percent",
+        F.ceil(F.col("percent") * F.col("total") / 100).cast("long").alias("reviewed"),
+        F.max("score_limit").over(upto).alias("score_limit"),
+        F.coalesce(F.sum("frauds").over(upto), F.lit(0)).alias("frauds"),
+        F.coalesce(F.sum("fraud_amount").over(upto), F.lit(0.0)).alias("fraud_amount"),
+    )
+    return curve.select(
+        "percent",
+        "reviewed",
+        "score_limit",
+        "frauds",
+        F.try_divide("frauds", F.max("frauds").over(whole)).alias("recall"),
+        "fraud_amount",
+        F.try_divide("fraud_amount", F.max("fraud_amount").over(whole)).alias("amount_recall"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densitywatch.functions import codes
-from densitywatch.functions.powers import DEFAULT_SKIP, FEATURES, kept_positions
+from densitywatch.functions.powers import DEFAULT_SKIP, EXPONENT_BY_FEATURE, FEATURES, kept_positions
 from densitywatch.operators import evaluate, features, gaussian, sampling, threshold
 from densitywatch.plans import detection
 from densitywatch.plans.detection import RunRequest
@@ -153,40 +153,45 @@ def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the default run and its parts
 
 
-def default_detection(spark: SparkSession, tables_dir: str, request: RunRequest = DEFAULT, tie: str = "last", carry=()):
+def default_detection(spark: SparkSession, tables_dir: str, request: RunRequest = DEFAULT, tie: str = "last", carry=(), exponents=None):
     """The engine run for one request over the tables folder; its rows keep the columns in ``carry``."""
     clean = detection.clean_for_runs(load_transfers(spark, tables_dir), [request], extra=carry)
-    return detection.detect(clean, [({}, request)], keys=[], tie=tie, carry=carry)
+    return detection.detect(clean, [({}, request)], keys=[], tie=tie, carry=carry, exponents=exponents)
 
 
-def run_and_save(spark: SparkSession, tables_dir: str, request: RunRequest, out_dir: str | None) -> DataFrame:
+def run_and_save(spark: SparkSession, tables_dir: str, request: RunRequest, out_dir: str | None, exponents=None) -> DataFrame:
     """Run one request and save its outputs: quarantine, model table and run report (partitioned by run).
 
     Returns the counts per split with the chosen threshold.
     """
     out = out_dir or new_work_dir(spark, "detection")
     write_table(tx.validate_transfers(load_transfers(spark, tables_dir)), out + "/quarantine")
-    det = default_detection(spark, tables_dir, request)
+    det = default_detection(spark, tables_dir, request, exponents=exponents)
     save_run(det, out)
     return det.report()
 
 
 def save_run(det: detection.Detection, out: str) -> DataFrame:
-    """Save the model table and the report of a single run under ``out``; returns the report."""
+    """Save the model table and the report of one run, or of repeated runs, under ``out``; returns the report."""
     write_table(model_with_threshold(det), out + "/model")
-    summary = detection.run_summary(det).select(F.lit(0).alias("run_id"), "*")
+    summary = detection.run_summary(det)
+    if not det.keys:
+        summary = summary.select(F.lit(0).alias("run_id"), "*")
     write_partitioned(summary, out + "/reports", ["run_id"])
     return summary
 
 
-def detect_log_density(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def detect_log_density(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, exponents: dict[str, float] | None = None
+) -> DataFrame:
     """Flagship run: cash-outs split, Gaussian fitted, threshold tuned; counts per split.
 
     The quarantine, the model (means, variances, ignored features, epsilon)
     and the run report are written under ``out_dir`` (a new folder under the
-    work root by default).
+    work root by default). ``exponents``, such as those that
+    :func:`densitywatch.plans.trials.saved_exponents` reads, replace the fixed ones.
     """
-    return run_and_save(spark, tables_dir, DEFAULT, out_dir)
+    return run_and_save(spark, tables_dir, DEFAULT, out_dir, exponents)
 
 
 def detect_log_density_sampled(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -272,7 +277,12 @@ def train_on(train: DataFrame, cross: DataFrame, out_dir: str, skip: Sequence[in
 
 
 def model_with_threshold(det: detection.Detection) -> DataFrame:
-    return saved_model(det.model, det.best, det.features, det.keys)
+    """The model table of a run; it has an ``exponent`` column if the run did not use the fixed exponents."""
+    model = saved_model(det.model, det.best, det.features, det.keys)
+    if det.exponents:
+        used = EXPONENT_BY_FEATURE | det.exponents
+        model = model.withColumn("exponent", F.create_map(*[F.lit(x) for f in det.features for x in (f, used[f])])[F.col("feature")])
+    return model
 
 
 def saved_model(model: DataFrame, best: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:

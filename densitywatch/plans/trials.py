@@ -1,4 +1,4 @@
-"""How the detector does under other conditions: with every set of features, and week by week as if live."""
+"""How the detector does under other conditions: other features, other exponents, and week by week as if live."""
 
 from __future__ import annotations
 
@@ -6,15 +6,17 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from densitywatch.functions.powers import FEATURES
-from densitywatch.operators import evaluate, gaussian, threshold
+from densitywatch.functions.powers import EXPONENT_BY_FEATURE, FEATURES
+from densitywatch.operators import evaluate, gaussian, sampling, threshold
 from densitywatch.plans import detection
 from densitywatch.plans.detection import RunRequest
 from densitywatch.plans.transactions import default_detection, load_transfers
-from densitywatch.session import bounded_collect, checkpointed, small_table
+from densitywatch.session import bounded_collect, checkpointed, new_work_dir, small_table
+from densitywatch.sources.reports import write_table
 
 # The type is the same for all cash-outs, so no set has it.
 TYPE = FEATURES.index("type_code")
@@ -108,3 +110,91 @@ def backtest_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
     week = F.floor((F.col("step") - 1) / HOURS_PER_WEEK).cast("int")
     rows = checkpointed(clean.select(week.alias("week"), "is_fraud", *names), "weeks")
     return backtest(detection.with_features(rows, names, encoded=True), names)
+
+
+# The amounts, balances and the time step: all fields but the codes.
+TUNED = [f for f in FEATURES if f not in ("type_code", "name_orig", "name_dest")]
+EXPONENT_GRID = np.arange(1, 101) / 100
+# Logarithms of a feature are counted in bins, at least so many over its range and so many per unit.
+BINS, BINS_PER_UNIT = 512, 8
+# Terms of the series that follows values within a bin; with these bins the rest is below 1e-17.
+TERMS = 12
+
+
+def log_bins(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature and bin of its logarithms: rows, the bin's centre, and sums of the powers of the distance to it.
+
+    Zeros have a null bin. There are at most 12,000 bins for any feature, whatever its range.
+    """
+    def logs(f: str):
+        return F.when(F.col(f) > 0, F.log(f))
+
+    ends = rows.agg(*[end(logs(f)) for f in features for end in (F.min, F.max)]).first()
+    values = []
+    for i, f in enumerate(features):
+        low, high = ends[2 * i] or 0.0, ends[2 * i + 1] or 0.0
+        width = min((high - low) / BINS, 1 / BINS_PER_UNIT) or 1.0
+        log_bin = F.floor((logs(f) - low) / width)
+        centre = low + (log_bin + 0.5) * width
+        values.append(F.struct(F.lit(f).alias("feature"), log_bin.alias("bin"), centre.alias("centre"), (logs(f) - centre).alias("off"), F.col(f).alias("value")))
+    sums = [F.coalesce(F.sum(F.pow("off", F.lit(float(j)))), F.lit(0.0)) for j in range(1, TERMS + 1)]
+    return rows.select(F.inline(F.array(*values))).groupBy("feature", "bin").agg(
+        F.first("centre").alias("centre"), F.count(F.lit(1)).alias("n"), F.array(*sums).alias("sums"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+
+
+def gaussian_distance(bins: Sequence, exponent: float) -> float:
+    """Squared skewness plus a quarter of the squared excess kurtosis of all values raised to ``exponent``.
+
+    A value x in a bin with centre c is ``exp(p c) (1 + u)``, where ``u = exp(p (log x - c)) - 1`` is small.
+    The sums of u, u^2, u^3 and u^4 follow from the bin's sums, so no value is read again.
+    """
+    n = np.array([b["n"] for b in bins], float)
+    zero = np.array([b["bin"] is None for b in bins])
+    centre = np.array([b["centre"] or 0.0 for b in bins])
+    level = np.where(zero, 0.0, np.exp(exponent * (centre - centre[~zero].max())))
+    powers = np.array([b["sums"] for b in bins]) * np.array([exponent**j / math.factorial(j) for j in range(1, TERMS + 1)])
+    small = [n]
+    for i in range(1, 5):
+        terms = [sum((-1) ** (i - k) * math.comb(i, k) * k**j for k in range(i + 1)) for j in range(1, TERMS + 1)]
+        small.append(powers @ np.array(terms, float))
+    mean = (level * (n + small[1])).sum() / n.sum()
+    second, third, fourth = (
+        sum(math.comb(k, i) * (level - mean) ** (k - i) * level**i * small[i] for i in range(k + 1)).sum() / n.sum() for k in (2, 3, 4)
+    )
+    return third**2 / second**3 + (fourth / second**2 - 3) ** 2 / 4
+
+
+def best_exponents(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The exponent that makes each feature of ``rows`` look most Gaussian, beside the fixed one.
+
+    Rows are read twice, whatever the number of exponents. Distances within one part in 10^9 are equal,
+    and the largest exponent wins. A feature whose values are all equal has no exponent.
+    """
+    found = {f: [] for f in features}
+    for b in bounded_collect(log_bins(rows, features)):
+        found[b["feature"]].append(b)
+    out = []
+    for f, bins in found.items():
+        best = (None, None, EXPONENT_BY_FEATURE[f], None)
+        if bins and min(b["low"] for b in bins) < max(b["high"] for b in bins):
+            distances = np.array([gaussian_distance(bins, p) for p in EXPONENT_GRID])
+            place = np.flatnonzero(distances <= distances.min() * (1 + 1e-9))[-1]
+            best = (float(EXPONENT_GRID[place]), float(distances[place]), EXPONENT_BY_FEATURE[f], gaussian_distance(bins, EXPONENT_BY_FEATURE[f]))
+        out.append((f, sum(b["n"] for b in bins), *[x if x is None else float(x) for x in best]))
+    return rows.sparkSession.createDataFrame(out, "feature string, n long, exponent double, distance double, fixed_exponent double, fixed_distance double")
+
+
+def tune_exponents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The best exponent of each amount, balance and the time step over the default training rows, saved under ``out_dir``."""
+    out = out_dir or new_work_dir(spark, "exponents")
+    request = RunRequest(skip=tuple(p for p, f in enumerate(FEATURES) if f not in TUNED))
+    rows = checkpointed(detection.clean_for_runs(load_transfers(spark, tables_dir), [request]))
+    write_table(best_exponents(sampling.split_by_fraction(rows).filter(F.col("split") == "train"), TUNED), out)
+    return spark.read.parquet(out)
+
+
+def saved_exponents(spark: SparkSession, path: str) -> dict[str, float]:
+    """The exponents that :func:`tune_exponents` saved, by feature, for a detection run."""
+    rows = bounded_collect(spark.read.parquet(path).filter(F.col("exponent").isNotNull()))
+    return {r["feature"]: r["exponent"] for r in rows}
