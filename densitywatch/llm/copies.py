@@ -6,8 +6,9 @@ agree in a whole band meet. How far all their registers agree, less what agrees
 their similarity, and pairs that may be near copies are confirmed on all their shingles.
 
 Links only matter between texts that are not connected yet. So those that meet are first compared with the
-most typical text among them, which connects most groups of copies. Then every pair of texts that met
-and are still apart is looked at.
+most typical text among them, which connects most groups of copies. Then every two texts that met and are
+still apart are looked at: components with pairs that may be near copies form families, and the texts of a
+family are compared in blocks, by all their shingles. Tasks hand on which components they connect, not pairs.
 """
 
 from __future__ import annotations
@@ -119,17 +120,69 @@ def compare_with_typical(least: float, rows: pa.RecordBatch) -> pa.RecordBatch:
     return pair_batch(pairs)
 
 
-def compare_across(least: float, rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Pairs of texts in different components that may be near copies, of each group's ``askers`` with its ``members``."""
-    pairs = []
+def connections(roots: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+    """A tree of the components that the pairs (``roots``, ``others``) connect."""
+    top, tree = {}, []
+
+    def find(node: int) -> int:
+        while top.setdefault(node, node) != node:
+            top[node] = node = top[top[node]]
+        return node
+
+    for a, b in np.unique(np.stack([roots, others], axis=1), axis=0).tolist():
+        x, y = find(a), find(b)
+        if x != y:
+            top[x] = y
+            tree.append((a, b))
+    return tree
+
+
+def root_batch(tree: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([t[k] for t in tree], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+
+def may_connect(least: float, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Components with texts that met and may be near copies, of each group's ``askers`` and ``members``."""
+    tree = []
     for members, askers in zip(rows.column("members").to_pylist(), rows.column("askers").to_pylist()):
-        ids, sizes, values = unpacked(members)
-        root = np.array([m["root"] for m in members])
+        _, sizes, values = unpacked(members)
+        root, pairs = np.array([m["root"] for m in members]), []
         for asker in askers:
             near = estimates(values, sizes, np.frombuffer(asker["registers"], np.uint8), asker["size"]) >= least
-            near &= root != asker["root"]
-            pairs.append((np.full(near.sum(), asker["content"]), ids[near]))
-    return pair_batch(pairs)
+            found = np.unique(root[near & (root != asker["root"])])
+            pairs.append(np.stack([np.full(len(found), asker["root"]), found]))
+        tree += connections(*np.concatenate(pairs, axis=1)) if pairs else []
+    return root_batch(tree)
+
+
+# Columns of shingles that are compared at a time.
+COLUMNS = 4096
+
+
+def connect(similarity: float, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Components that near copies connect, from comparing each block's askers with its members by all shingles."""
+    tree = []
+    for texts in rows.column("texts").to_pylist():
+        sets = [unpack_shingles(t["shingles"]) for t in texts]
+        sizes, root = np.array([len(x) for x in sets]), np.array([t["root"] for t in texts])
+        asks, own = (np.flatnonzero([t[c] for t in texts]) for c in ("asks", "own"))
+        if not len(asks) or not len(own):
+            continue
+        _, token, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        text = np.repeat(np.arange(len(sets)), sizes)
+        shared = np.flatnonzero(held[token] > 1)
+        shared = shared[np.argsort(token[shared], kind="stable")]
+        text, token = text[shared], np.unique(token[shared], return_inverse=True)[1]
+        common = np.zeros((len(asks), len(own)), np.float32)
+        for first in range(0, int(token.max(initial=-1)) + 1, COLUMNS):
+            start, end = np.searchsorted(token, [first, first + COLUMNS])
+            holds = np.zeros((len(sets), COLUMNS), np.float32)
+            holds[text[start:end], token[start:end] - first] = 1
+            common += holds[asks] @ holds[own].T
+        either = sizes[asks][:, None] + sizes[own][None, :] - common.astype(float)
+        a, b = np.nonzero((common / either >= similarity - 1e-12) & (root[asks][:, None] != root[own][None, :]))
+        tree += connections(root[asks][a], root[own][b])
+    return root_batch(tree)
 
 
 def pack_shingles(size: int, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -155,24 +208,61 @@ def confirm(similarity: float, rows: pa.RecordBatch) -> pa.RecordBatch:
     return rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def links(pairs: DataFrame, unique: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of texts that are near copies by all their shingles."""
-    used = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+def packed_sets(used: DataFrame, unique: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``content`` and the packed shingles of the texts that ``used`` names."""
     texts = docs.join(unique.join(used, "content", "left_semi").select("id"), "id", "left_semi").select("text")
-    sets = checkpointed(map_slices(texts, partial(pack_shingles, size), "content long, shingles binary").dropDuplicates(["content"]), "shingles")
+    return checkpointed(map_slices(texts, partial(pack_shingles, size), "content long, shingles binary").dropDuplicates(["content"]), "shingles")
+
+
+def typical_links(met: DataFrame, unique: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links of the texts that met with the most typical ones among them."""
+    members = met.join(unique, "content").groupBy("band", "part").agg(F.collect_list(F.struct("content", "size", "registers")).alias("members"))
+    pairs = map_slices(members.where(F.size("members") > 1), partial(compare_with_typical, similarity - MARGIN), "a long, b long")
+    pairs = checkpointed(pairs.distinct(), "pairs")
+    sets = packed_sets(pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct(), unique, docs, size)
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     return checkpointed(map_slices(both, partial(confirm, similarity), "a long, b long"), "links")
 
 
-def grouped(met: DataFrame, unique: DataFrame, function, least: float) -> DataFrame:
-    """Apply a comparison to the texts of each group and part; equal pairs of several groups are found once."""
-    member = F.struct("content", "size", "registers", *(["root"] if "root" in met.columns else []))
-    rows = met.join(unique.select("content", "size", "registers"), "content")
-    asks = F.col("asks") if "asks" in met.columns else F.lit(False)
-    groups = rows.groupBy("band", "part").agg(
-        F.collect_list(F.when(~asks | F.col("own"), member) if "asks" in met.columns else member).alias("members"), F.collect_list(F.when(asks, member)).alias("askers")
+def with_main(rows: DataFrame, group: str) -> DataFrame:
+    """The ``rows`` of groups with several roots; ``asks`` marks those outside the group's largest component.
+
+    Also adds the numbers of the group's rows, ``n``, and of those that ask, ``n_asks``.
+    """
+    counts = rows.groupBy(group, "root").agg(F.count(F.lit(1)).alias("n"))
+    mains = counts.groupBy(group).agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("roots"))
+    mains = mains.where("roots > 1").select(group, "main.root", "n", (F.col("n") - F.col("main.n")).alias("n_asks")).withColumnRenamed("root", "main")
+    return rows.join(mains, group).withColumn("asks", F.col("root") != F.col("main")).drop("main")
+
+
+def in_blocks(rows: DataFrame, group: str, block: int) -> DataFrame:
+    """Copy the ``rows`` of :func:`with_main` so that each block of those that ask meets each block of all rows.
+
+    In each pair of blocks (``group``, ``ask_block``, ``own_block``), ``asks`` marks the first and ``own`` the second.
+    """
+    blocks, ask_blocks = F.ceil(F.col("n") / block), F.ceil(F.col("n_asks") / block)
+    home, ask_home = (F.pmod(F.xxhash64("content", group), n) for n in (blocks, ask_blocks))
+    meets = F.transform(F.sequence(F.lit(0), ask_blocks - 1), lambda i: F.struct(i.cast("long").alias("ask_block"), home.alias("own_block")))
+    asked = F.transform(F.sequence(F.lit(0), blocks - 1), lambda i: F.struct(ask_home.alias("ask_block"), i.cast("long").alias("own_block")))
+    placed = rows.withColumns({"home": home, "ask_home": ask_home}).select("*", F.inline(F.when(F.col("asks"), F.array_union(meets, asked)).otherwise(meets)))
+    return placed.withColumns({"asks": F.col("asks") & (F.col("ask_home") == F.col("ask_block")), "own": F.col("home") == F.col("own_block")})
+
+
+def links_across(met: DataFrame, rooted: DataFrame, unique: DataFrame, docs: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The links that are left between components (``rooted`` has the ``root`` of each text)."""
+    apart = in_blocks(with_main(met.select("content", "band").join(rooted, "content"), "band"), "band", PART)
+    member = F.struct("content", "size", "registers", "root")
+    groups = apart.join(unique, "content").groupBy("band", "ask_block", "own_block").agg(
+        F.collect_list(F.when(F.col("own"), member)).alias("members"), F.collect_list(F.when(F.col("asks"), member)).alias("askers")
     )
-    return checkpointed(map_slices(groups.where(F.size("members") > 0), partial(function, least), "a long, b long").distinct(), "pairs")
+    groups = groups.where((F.size("members") > 0) & (F.size("askers") > 0))
+    families = components(checkpointed(map_slices(groups, partial(may_connect, similarity - MARGIN), "a long, b long").distinct(), "families"))
+    families = families.select(F.col("id").alias("root"), F.col("root").alias("family"))
+    relatives = checkpointed(rooted.join(families, "root"), "relatives")
+    sets = packed_sets(relatives.select("content"), unique, docs, size)
+    blocks = in_blocks(with_main(relatives, "family"), "family", PART).join(sets, "content").groupBy("family", "ask_block", "own_block")
+    texts = blocks.agg(F.collect_list(F.struct("root", "asks", "own", "shingles")).alias("texts"))
+    return checkpointed(map_slices(texts.select("texts"), partial(connect, similarity), "a long, b long"), "links")
 
 
 def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
@@ -188,28 +278,19 @@ def near_copies(df: DataFrame, doc_id: str = "doc_id", text: str = "text", size:
     # Texts with equal sets are one from here on.
     unique = sets.where("size > 0").groupBy("content").agg(F.min(F.struct("id", "size", "registers")).alias("one"))
     unique = checkpointed(unique.select("content", "one.*"), "unique")
-    least = similarity - MARGIN
 
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("registers", b * BAND + 1, BAND)) for b in range(BANDS)])
     placed = unique.select("content", F.explode(bands).alias("band"))
     sizes = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = checkpointed(placed.join(sizes, "band").withColumn("parts", F.ceil(F.col("n") / PART)), "met")
-    part = F.pmod(F.xxhash64("content", "band"), "parts")
-    typical = grouped(met.withColumn("part", part), unique, compare_with_typical, least)
-    linked = links(typical, unique, docs, size, similarity)
-
-    # Of each band's texts, those outside its largest component are compared with all that are in another one.
-    rooted = met.join(components(linked).withColumnRenamed("id", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
-    counts = rooted.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max(F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("roots"))
-    apart = rooted.join(counts.where("roots > 1").select("band", F.col("largest.root").alias("main")), "band")
-    asks = F.col("root") != F.col("main")
-    everywhere = F.explode(F.when(asks, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(part.cast("long"))))
-    asking = apart.select("content", "band", "root", asks.alias("asks"), part.alias("home"), everywhere.alias("part")).withColumn("own", F.col("home") == F.col("part"))
-    across = grouped(asking, unique, compare_across, least).join(typical, ["a", "b"], "left_anti")
-    linked = linked.union(links(checkpointed(across, "across"), unique, docs, size, similarity))
-
-    roots = unique.select("content", "id").join(components(linked).withColumnRenamed("id", "content"), "content", "left")
-    roots = roots.select("content", "id", F.coalesce("root", "content").alias("root"))
+    met = checkpointed(placed.join(sizes, "band").withColumn("part", F.pmod(F.xxhash64("content", "band"), F.ceil(F.col("n") / PART))), "met")
+
+    def rooted(linked: DataFrame) -> DataFrame:
+        roots = components(linked).withColumnRenamed("id", "content")
+        return unique.select("content").join(roots, "content", "left").select("content", F.coalesce("root", "content").alias("root"))
+
+    linked = typical_links(met, unique, docs, size, similarity)
+    linked = linked.union(links_across(met, checkpointed(rooted(linked), "roots"), unique, docs, size, similarity))
+    roots = rooted(linked).join(unique.select("content", "id"), "content")
     named = roots.join(roots.groupBy("root").agg(F.min("id").alias("component")), "root").select("content", "component")
     component = F.coalesce("component", "id")
     return sets.join(named, "content", "left").select(
