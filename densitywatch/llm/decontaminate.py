@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densitywatch.llm.corpus import read_corpus, text_or_empty
+from densitywatch.session import checkpointed
 
 WINDOW = 13
 # Words of a window's end that select its bucket.
 SUFFIX = 4
 # Characters of benchmark text that one set of search tables holds; more text is searched in several sets.
 BLOCK_CHARS = 4_000_000
+# Sets of search tables that are broadcast at a time. Items beyond them are searched in further passes over the texts.
+BLOCKS_HELD = 4
 
 # Letters A-Z become lower case; every other ASCII character but letters and digits separates words.
 FOLD = bytes(b | 0x20 if 0x41 <= b <= 0x5A else b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -77,17 +80,22 @@ class WindowSearch:
         return [(self.items[i][0], start, end) for i, spans in covered.items() for start, end in spans]
 
 
-def search_blocks(items: DataFrame, item_id: str, text: str, window: int) -> list:
-    """Broadcast search tables for the items, each made of at most about ``BLOCK_CHARS`` characters."""
-    spark = items.sparkSession
-    items = items.select(F.col(item_id).cast("string").alias("item"), text_or_empty(text).alias("words"))
-    chars = items.agg(F.sum(F.length("words"))).first()[0] or 0
-    blocks = chars // BLOCK_CHARS + 1
-    found = []
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == k).distinct().collect()
-        found.append(spark.sparkContext.broadcast(WindowSearch([tuple(r) for r in rows], window)))
-    return found
+KIND = pa.struct([("item", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+
+
+def search(block, text: Column) -> Column:
+    """The number of words of a text, and its matches with the items of a broadcast set of search tables."""
+
+    @F.arrow_udf("n_words long, matches array<struct<item: string, start: int, end: int>>")
+    def matches(texts: pa.Array) -> pa.Array:
+        counts, found = [], []
+        for t in texts:
+            words = folded_words(t.as_py())
+            counts.append(len(words))
+            found.append([dict(zip(("item", "start", "end"), m)) for m in block.value.occurrences(words)])
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(found, pa.list_(KIND))], ["n_words", "matches"])
+
+    return matches(text)
 
 
 def find_items(
@@ -99,28 +107,35 @@ def find_items(
     of ``window`` consecutive words of one item. An item with fewer words is one window. Nulls and
     texts without words match nothing; items without an id match with a null id. Existing columns
     named ``n_words`` or ``matches`` are replaced.
-    """
-    blocks = search_blocks(items, item_id, item_text, window)
-    kind = pa.struct([("item", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-
-    def search(block):
-        @F.arrow_udf("n_words long, matches array<struct<item: string, start: int, end: int>>")
-        def matches(texts: pa.Array) -> pa.Array:
-            counts, found = [], []
-            for t in texts:
-                words = folded_words(t.as_py())
-                counts.append(len(words))
-                found.append([dict(zip(("item", "start", "end"), m)) for m in block.value.occurrences(words)])
-            return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(found, pa.list_(kind))], ["n_words", "matches"])
 
-        return matches(text_or_empty(text))
+    At most ``BLOCKS_HELD`` sets of search tables are held at a time. With more items, the matches of
+    all but the last are written down, by a digest of the text, before the next are searched.
+    """
+    spark, whole = docs.sparkSession, text_or_empty(text)
+    items = items.select(F.col(item_id).cast("string").alias("item"), text_or_empty(item_text).alias("words"))
+    blocks = (items.agg(F.sum(F.length("words"))).first()[0] or 0) // BLOCK_CHARS + 1
+    held, written = [], []
+    for k in range(blocks):
+        if len(held) == BLOCKS_HELD:
+            parts = [search(b, whole)["matches"].alias(f"part_{i}") for i, b in enumerate(held)]
+            found = docs.select(F.md5(whole).alias("digest"), *parts)
+            found = found.select("digest", F.concat(*[f"part_{i}" for i in range(len(held))]).alias("matches"))
+            written.append(checkpointed(found.where(F.size("matches") > 0), "matches"))
+            for b in held:
+                b.destroy()
+            held = []
+        rows = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == k).distinct().collect()
+        held.append(spark.sparkContext.broadcast(WindowSearch([tuple(r) for r in rows], window)))
 
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "matches")]
-    parts = [f"__block_{k}" for k in range(len(blocks))]
-    found = docs.select(*kept, *[search(b).alias(p) for b, p in zip(blocks, parts)])
-    return found.select(
-        *kept, F.col(f"{parts[0]}.n_words").alias("n_words"), F.concat(*[F.col(f"{p}.matches") for p in parts]).alias("matches")
-    )
+    parts = [f"__block_{k}" for k in range(len(held))]
+    found = docs.select(*kept, *[search(b, whole).alias(p) for b, p in zip(held, parts)])
+    matches = [F.col(f"{p}.matches") for p in parts]
+    for k, earlier in enumerate(written):
+        earlier = earlier.groupBy(F.col("digest").alias(f"__digest_{k}")).agg(F.first("matches").alias(f"__earlier_{k}"))
+        found = found.join(earlier, F.md5(whole) == F.col(f"__digest_{k}"), "left")
+        matches.append(F.coalesce(f"__earlier_{k}", F.array().cast("array<struct<item: string, start: int, end: int>>")))
+    return found.select(*kept, F.col(f"{parts[0]}.n_words").alias("n_words"), F.concat(*matches).alias("matches"))
 
 
 def covered_words(matches: str) -> Column:

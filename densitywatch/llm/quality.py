@@ -141,9 +141,10 @@ def judge(df: DataFrame, text: str = "text", groups: tuple[str, ...] = ("lang",
     """Statistics and verdicts of each text: the other columns of ``df`` without the text, plus ``base_failed`` and ``kept``.
 
     Texts that break the fixed rules are not kept and do not shape the estimates. A null language or
-    source is a group of its own. In a group of few texts the floors of ``STATISTICS`` decide.
+    source is a group of its own. In a group of few texts the floors of ``STATISTICS`` decide. Existing
+    columns named like the new ones are replaced.
     """
-    counted = text_statistics(df, text).drop(text).withColumn("base_failed", breaks_rules())
+    counted = text_statistics(df, text).drop(text, "kept").withColumn("base_failed", breaks_rules())
     keys = [f"__{g}" for g in groups]
     values = [v.alias(k) for k, v in statistic_vector().items()]
     named = [F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("")).alias(k) for g, k in zip(groups, keys)]

@@ -9,6 +9,7 @@ exactly, set by set, in blocks of bounded size.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -23,16 +24,22 @@ from densitywatch.session import checkpointed
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Independent runs, and choices on the longest path. Three shared choices at similarity 0.8 have probability 0.51, ten runs miss 0.1 %.
-RUNS, DEPTH = 10, 3
+# Choices on the longest path, and the share of pairs at the limit that no run may bring together.
+DEPTH, MISSED = 3, 0.001
 # Hashed choices kept of each set; agreement of two sketches estimates similarity within about 0.06.
 SKETCH = 48
-# Sketches that agree less belong to sets that are not compared: four deviations below the limit.
-SKETCH_SIMILARITY = 0.55
 # Sets in a group that is not split further, and in a block that is compared at once.
 GROUP, BLOCK = 500, 500
 
-FACTORS = (mixed(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
+
+def runs_for(similarity: float) -> int:
+    """Independent runs that find practically all pairs: sets share all choices of a run with probability ``similarity ** DEPTH``."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min(similarity, 0.999) ** DEPTH))
+
+
+def least_agreement(similarity: float) -> float:
+    """Sketches that agree less belong to sets that are not compared: over four deviations below the limit."""
+    return similarity - 4.33 * math.sqrt(similarity * (1 - similarity) / SKETCH)
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -44,22 +51,23 @@ def shingles(text: str | None, size: int) -> np.ndarray:
 SETS = "id long, content long, paths array<long>, sketch binary"
 
 
-def describe(size: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+def describe(size: int, runs: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Fingerprint, sampled paths (by run, then depth) and sketch of each text that has words."""
     out = []
+    factors = (mixed(np.arange(1, max(SKETCH, runs * DEPTH) + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
     for i, text in zip(rows.column("id").to_pylist(), rows.column("text").to_pylist()):
         found = shingles(text, size)
         if not len(found):
             continue
-        choice = np.full(SKETCH, 2**64 - 1, np.uint64)
+        choice = np.full(len(factors), 2**64 - 1, np.uint64)
         for part in np.array_split(found, -(-len(found) // 4000)):
-            choice = np.minimum(choice, (part * FACTORS).min(axis=1))
-        paths, path = [], np.arange(RUNS, dtype=np.uint64)
+            choice = np.minimum(choice, (part * factors).min(axis=1))
+        paths, path = [], np.arange(runs, dtype=np.uint64)
         for depth in range(DEPTH):
-            path = mixed(path + choice[depth * RUNS : (depth + 1) * RUNS])
+            path = mixed(path + choice[depth * runs : (depth + 1) * runs])
             paths.append(path)
         content = mixed(np.array([found.sum(dtype=np.uint64)])) + np.uint64(len(found))
-        out.append((i, int(content.view(np.int64)[0]), np.stack(paths, axis=1).ravel().view(np.int64).tolist(), (mixed(choice) & np.uint64(255)).astype(np.uint8).tobytes()))
+        out.append((i, int(content.view(np.int64)[0]), np.stack(paths, axis=1).ravel().view(np.int64).tolist(), (mixed(choice[:SKETCH]) & np.uint64(255)).astype(np.uint8).tobytes()))
     kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 4, kinds)], ["id", "content", "paths", "sketch"])
 
@@ -77,22 +85,22 @@ def roots(linked, n: int) -> list[int]:
     return root.tolist()
 
 
-def link_group(rows: pa.RecordBatch) -> pa.RecordBatch:
+def link_group(agreement: float, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Links between the sets of each group whose sketches agree, as a tree."""
     a, b = [], []
     for members in rows.column("members").to_pylist():
         ids = [m["id"] for m in members]
         sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(len(ids), SKETCH)
-        for i, r in enumerate(roots(lambda k: (sketches == sketches[k]).mean(axis=1) >= SKETCH_SIMILARITY, len(ids))):
+        for i, r in enumerate(roots(lambda k: (sketches == sketches[k]).mean(axis=1) >= agreement, len(ids))):
             if r != i:
                 a.append(ids[i])
                 b.append(ids[r])
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def meet(sets: DataFrame) -> DataFrame:
+def meet(sets: DataFrame, similarity: float) -> DataFrame:
     """Edges between sets that meet in a run and whose sketches agree."""
-    rows = sets.select("id", F.explode(F.sequence(F.lit(0), F.lit(RUNS - 1))).alias("run"), "paths")
+    rows = sets.select("id", F.explode(F.sequence(F.lit(0), F.lit(runs_for(similarity) - 1))).alias("run"), "paths")
     rows = rows.select("id", "run", *[F.get("paths", F.col("run") * DEPTH + d).alias(f"path_{d}") for d in range(DEPTH)])
     groups = []
     for depth in range(DEPTH):
@@ -110,7 +118,7 @@ def meet(sets: DataFrame) -> DataFrame:
     for more in groups[1:]:
         placed = placed.union(more)
     members = placed.join(sets.select("id", "sketch"), "id").groupBy("place").agg(F.collect_list(F.struct("id", "sketch")).alias("members"))
-    return map_slices(members.where(F.size("members") > 1).select("members"), link_group, "a long, b long")
+    return map_slices(members.where(F.size("members") > 1).select("members"), partial(link_group, least_agreement(similarity)), "a long, b long")
 
 
 def compare(similarity: float, table: pa.Table) -> pa.Table:
@@ -156,11 +164,11 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     must differ; of rows with equal ids each counts as a copy, and null ids as one smallest id.
     """
     docs = df.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63))).alias("id"), text_or_empty(text).alias("text"))
-    sets = checkpointed(map_slices(docs, partial(describe, size), SETS), "sets")
+    sets = checkpointed(map_slices(docs, partial(describe, size, runs_for(similarity)), SETS), "sets")
     # Equal sets are joined first: only one of them is compared with others.
     classes = checkpointed(sets.groupBy("content").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "equal")
     different = checkpointed(sets.join(classes.select("id", "content"), ["id", "content"]).dropDuplicates(["id"]), "different")
-    groups = components(checkpointed(meet(different), "met"))
+    groups = components(checkpointed(meet(different, similarity), "met"))
 
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     sizes = groups.groupBy("root").agg(F.count(F.lit(1)).alias("n"))
@@ -171,7 +179,8 @@ def near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text", s
     rows = checkpointed(map_slices(rows, partial(add_shingles, size), "id long, copies long, root long, block int, blocks int, shingles binary").dropDuplicates(["id"]), "members")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = rows.select("*", other.alias("other")).select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    tasks = rows.count() // (4 * BLOCK) + 1
+    # A row is copied to each pair of blocks it is in, and a task takes a bounded number of copies.
+    tasks = (rows.agg(F.sum("blocks")).first()[0] or 0) // (4 * BLOCK) + 1
     compared = pairs.groupBy(F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks))).applyInArrow(lambda t: compare(similarity, t), "a long, b long, links long")
     compared = checkpointed(compared, "compared")
     linked = compared.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links")).join(components(compared), "id")

@@ -41,11 +41,15 @@ def test_equals_brute_force(spark):
 
 def test_several_blocks_find_the_same(spark, monkeypatch):
     items = spark.createDataFrame([(k, f"w{k} w{k + 1} w{k + 2}") for k in range(40)], "item_id long, text string")
-    docs = spark.createDataFrame([(1, " ".join(f"w{k}" for k in range(60)))], "doc_id long, text string")
-    whole = decontaminate.judge(docs, items).first()
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, None), (3, "w1 w2 w3 x")], "doc_id long, text string")
+    verdicts = lambda: sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in decontaminate.judge(docs, items).collect())
+    whole = decontaminate.judge(docs, items).where("doc_id = 1").first()
+    together = verdicts()
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 100)
-    parts = decontaminate.judge(docs, items).first()
-    assert (parts.n_words, parts.n_hit, parts["items"]) == (whole.n_words, whole.n_hit, whole["items"])
+    for held in (4, 2, 1):  # from one pass over the texts to one for each block
+        monkeypatch.setattr(decontaminate, "BLOCKS_HELD", held)
+        assert verdicts() == together
     assert whole.n_hit == 42
 
 

@@ -47,7 +47,7 @@ def test_menus_and_tables_are_rejected(spark):
     rows += [(i, " | ".join(words(80)) + "\n" + " ".join(words(40))) for i in range(1000, 1030)]
     # A few symbols are no reason to reject a text.
     rows += [(i, " ".join(words(100)) + " 5 % & $ 20 " + " ".join(words(100))) for i in range(150, 160)]
-    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'shop' AS source")
+    df = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'en' AS lang", "'shop' AS source", "'old' AS kept")
     judged = quality.judge(df).collect()
     assert {r.doc_id for r in judged if r.kept} == {*range(160)}
 

@@ -13,9 +13,9 @@ def grams(text):
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
-def expected(rows):
+def expected(rows, similarity=0.8):
     sets = {i: grams(t) for i, t in rows}
-    near = lambda a, b: a and b and len(a & b) >= 0.8 * len(a | b)
+    near = lambda a, b: a and b and len(a & b) >= similarity * len(a | b)
     links = {i: [j for j in sets if j != i and near(sets[i], sets[j])] for i in sets}
     names = {}
     for i in sorted(sets):
@@ -48,6 +48,23 @@ def test_equals_all_pairs(spark, monkeypatch, group):
     assert sum(found[i] == right[i] for i in right) >= 0.98 * len(right)
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.6])
+def test_lower_limits_lose_few_pairs(spark, similarity):
+    draw = random.Random(4)
+    rows = []
+    for i in range(150):
+        words = [f"w{draw.randrange(9000)}" for _ in range(200)]
+        changed = list(words)
+        for place in draw.sample(range(200), int(9 * (1 - similarity) / 0.4)):
+            changed[place] = "new"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    right = expected(rows, similarity)
+    found = similar.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), similarity=similarity)
+    linked = {r.doc_id for r in found.where("n_links > 0").collect()}
+    should = {i for i, (_, n) in right.items() if n}
+    assert len(should) > 100 and linked <= should and len(linked) >= 0.97 * len(should)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.root for r in graph.components(edges).collect()}
