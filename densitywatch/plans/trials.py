@@ -27,8 +27,8 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every set of features, named by the positions it skips, ranked by its cross-validation F1.
 
     Features are independent in the model, so their means and variances are fitted once, and all sets
-    share one split. Held-out rows are scored by every set in the task that reads them; only counts
-    are shuffled. Ties go to the smaller set, then to the skip list that sorts first as text.
+    share one split. What each feature adds to a held-out row's score is computed once, and every set adds up
+    its own features in the task that reads the row; only counts are shuffled. Ties go to the smaller set, then to the skip list that sorts first as text.
     """
     det = default_detection(spark, tables_dir, RunRequest(skip=(TYPE,)))
     names = det.features
@@ -40,9 +40,15 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = small_table(gaussian.finished_model(gaussian.join_small(chosen, fitted, []), names, {f: F.col(f"keep_{f}") for f in names}))
 
     key = ["skip_features"]
-    every = F.explode(F.array(*[F.lit(r[0]) for r in rows])).alias(*key)
-    held_out = det.split_rows.where("split != 'train'").select("is_fraud", "split", *names, every)
-    scored = gaussian.score_log_density(held_out, models, names, key)
+    every = [
+        F.struct(F.lit(m["skip_features"]).alias(*key), F.lit(m["k"]).alias("k"), *[F.lit(m[f"keep_{f}"] and not m[f"ignored_{f}"]).alias(f"use_{f}") for f in names])
+        for m in bounded_collect(models)
+    ]
+    held_out = gaussian.join_small(det.split_rows.where("split != 'train'"), det.model, [], gaussian.model_columns(names))
+    term = lambda f: F.when(F.col(f"var_{f}") > 0, gaussian.deviation_term(F.col(f), F.col(f"mean_{f}"), F.col(f"var_{f}")))
+    terms = held_out.select("is_fraud", "split", *[term(f).alias(f) for f in names], F.inline(F.array(*every)))
+    score = gaussian.log_density_of(F.col("k"), [F.when(F.col(f"use_{f}"), F.col(f)).otherwise(F.lit(0.0)) for f in names])
+    scored = terms.select(*key, "is_fraud", "split", score.alias("score"))
     _, best = threshold.threshold_sweep(scored.where("split = 'cross'"), key)
     test = evaluate.detection_counts(scored, best, key, splits=("test",))
     ranking = Window.orderBy(F.desc("f1"), F.desc(F.size(F.split("skip_features", ","))), "skip_features")

@@ -76,9 +76,11 @@ def test_density_detection_in_a_numeric_file(spark, numeric_file, tmp_path):
         normal, fifth = len(rows) - frauds, frauds // 5
         assert split["cross", False] == 6 + normal // 5 and split["test", False] == fifth + 20 and split["train", True] == frauds - 6 - fifth
         assert r.false_alarms + r.found + r.missed + r.regular == len(rows) - split["train", True]
-    # The order of lines does not matter.
+    # The order of lines does not matter, but for the last digits of sums.
     again = prototype.detect_density_in_lines(lines.orderBy("line").repartition(3), None, cross={1: 6}, test={0: 20}).collect()
-    assert [r[:5] for r in again] == [r[:5] for r in got]
+    counts = lambda r: {k: v for k, v in r.asDict().items() if k != "epsilon"}
+    assert [counts(r) for r in again] == [counts(r) for r in got]
+    np.testing.assert_allclose([r.epsilon for r in again], [r.epsilon for r in got], rtol=1e-9)
 
 
 def test_views_of_a_numeric_file(spark, numeric_file):
