@@ -276,3 +276,18 @@ def test_projections(spark, tables):
 
 def test_rejected_numeric_rows(spark, tables):
     assert [(r.row_id, r.reason) for r in prototype.numeric_rejects(spark, tables).collect()] == [(9000, "amount")]
+
+
+def test_detection_with_other_exponents(spark, tables, tmp_path):
+    exponents = {"step": 1.0, "old_balance_orig": 0.5}
+    transactions.detect_log_density(spark, tables, str(tmp_path), exponents)
+    model = spark.read.parquet(str(tmp_path / "model"))
+    raw = {r[0]: r[3][KEPT] for r in ROWS if r[1] == "CASH_OUT"}
+    x = np.array([raw[i] ** [1.0, 0.5, 0.08] for i in DEFAULT.ids])
+    mean, var = x[DEFAULT.train].mean(0), x[DEFAULT.train].var(0, ddof=1)
+    saved = sorted(model.collect(), key=lambda r: r.position)
+    np.testing.assert_allclose([[r["mean"], r.variance, r.exponent] for r in saved], np.stack([mean, var, [1.0, 0.5, 0.08]], axis=1), rtol=1e-9)
+    # The saved model scores new rows with the exponents it was fitted with.
+    clean = transactions.tx.clean_transfers(transactions.load_transfers(spark, tables)).filter("txn_type = 'CASH_OUT'")
+    got = {r.txn_id: r.score for r in scoring.score_with_model(clean, model).collect()}
+    np.testing.assert_allclose([got[i] for i in DEFAULT.ids], log_density(x, mean, var), rtol=1e-9)
