@@ -47,11 +47,11 @@ KEYED = "key long, id long, place int, right binary, left binary"
 def keyed_places(least: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     """The kept suffixes whose head a ``few`` share, by head, and the windows that keep one of ``many``, by content.
 
-    A suffix has 15 bits of every word around it: ``right`` has the next ``least`` words, ``left`` the
+    A suffix has 31 bits of every word around it: ``right`` has the next ``least`` words, ``left`` the
     words before in reverse order; code 0 marks the end of the text. A window has neither.
     """
-    windows, suffixes, codes_right, codes_left = [], [], [np.zeros((0, least), np.uint16)], [np.zeros((0, least), np.uint16)]
-    end = np.zeros(least, np.uint16)
+    windows, suffixes, codes_right, codes_left = [], [], [np.zeros((0, least), np.uint32)], [np.zeros((0, least), np.uint32)]
+    end = np.zeros(least, np.uint32)
     for i, text, few, many in zip(*(rows.column(c).to_pylist() for c in ("id", "text", "few", "many"))):
         words = word_hashes(split_words(text))
         sequences = Sequences(words)
@@ -63,7 +63,7 @@ def keyed_places(least: int, rows: pa.RecordBatch) -> pa.RecordBatch:
             places = np.unique(selected)
             places = places[np.isin(heads[places], few)]
             suffixes.append((heads[places], np.full(len(places), i), places))
-            codes = np.concatenate([end, (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1), end])
+            codes = np.concatenate([end, (words >> np.uint64(32)).astype(np.uint32) | np.uint32(1), end])
             around = np.lib.stride_tricks.sliding_window_view(codes, least)
             codes_right.append(around[places + least])
             codes_left.append(around[places][:, ::-1])
@@ -71,7 +71,7 @@ def keyed_places(least: int, rows: pa.RecordBatch) -> pa.RecordBatch:
 
     def binary(codes: list[np.ndarray]) -> pa.Array:
         table = np.concatenate(codes)
-        full = pa.Array.from_buffers(pa.binary(2 * least), len(table), [None, pa.py_buffer(table.tobytes())])
+        full = pa.Array.from_buffers(pa.binary(4 * least), len(table), [None, pa.py_buffer(table.tobytes())])
         return pa.concat_arrays([pa.nulls(len(key) - len(table), pa.binary()), full.cast(pa.binary())])
 
     columns = [pa.array(key), pa.array(ids), pa.array(place.astype(np.int32)), binary(codes_right), binary(codes_left)]
@@ -94,7 +94,7 @@ def compare_suffixes(least: int, batches):
         before = table.slice(max(0, table.num_rows - FEW + 1))
         n = table.num_rows
         head, ids, place = (table.column(c).to_numpy() for c in ("key", "id", "place"))
-        right, left = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint16).reshape(n, least) for c in ("right", "left"))
+        right, left = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32).reshape(n, least) for c in ("right", "left"))
         reach = {later: np.zeros((2, n), np.int64) for later in (False, True)}
         for step in range(1, min(FEW, n)):
             a = np.flatnonzero(head[:-step] == head[step:])
