@@ -43,6 +43,8 @@ SHARD_TOKENS = 3_000_000
 COMMON_SHARE = 1e-5
 # In the code of a word that is not common, beside 31 bits of its hash. A common word has its number from 1; 0 is the start of a text.
 RARE = 1 << 31
+# Values that are looked up at a time; each needs about a hundred bytes meanwhile.
+LOOKED_UP = 1 << 17
 # Steps of quantised logarithms, and the value of code 0.
 STEPS, LOWEST = 1024, -24.0
 
@@ -88,9 +90,14 @@ class Monotone:
         return np.where(buckets > 0, place - buckets + 1, 0)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value, or -1: the first number not below it, looked for in its bucket."""
-        if not self.n:
-            return np.full(len(values), -1)
+        """The place of each value, or -1."""
+        places = np.full(len(values), -1)
+        for at in range(0, len(values) if self.n else 0, LOOKED_UP):
+            places[at : at + LOOKED_UP] = self.successors(values[at : at + LOOKED_UP])
+        return places
+
+    def successors(self, values: np.ndarray) -> np.ndarray:
+        """The place of the first number not below each value, looked for in its bucket; -1 if it is another number."""
         bucket = (values >> self.low_bits).astype(np.int64)
         inside = bucket < self.buckets
         bucket = np.where(inside, bucket, 0)
@@ -160,19 +167,15 @@ class Trie:
         """The count of each word that has longer contexts, else 0."""
         return np.where(near < RARE, self.context[np.where(near < RARE, near, 0)], 0.0)
 
-    def shares(self, words: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """The logarithm of each token's smoothed count in its context."""
+    def score(self, words: np.ndarray, near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithms of each token's smoothed count in its context, and of its own as the context of the next, with the word before it."""
         pair = self.pairs.find(words, near)
-        score = looked_up(self.pair_codes, pair, self.single[words])
+        share = looked_up(self.pair_codes, pair, self.single[words])
         count = self.in_context(near)
         long = count > 0
-        shorter = score[long] - np.log10(count[long] + self.prior) + math.log10(self.long_prior)
-        score[long] = looked_up(self.triple_codes, self.triples.find(pair[long], far[long]), shorter)
-        return score
-
-    def contexts(self, words: np.ndarray, near: np.ndarray) -> np.ndarray:
-        """The logarithm of the smoothed count of a word together with the one before it, as the context of the next."""
-        return looked_up(self.context_codes, self.pairs.find(words, near), math.log10(self.long_prior))
+        shorter = share[long] - np.log10(count[long] + self.prior) + math.log10(self.long_prior)
+        share[long] = looked_up(self.triple_codes, self.triples.find(pair[long], far[long]), shorter)
+        return share, looked_up(self.context_codes, pair, math.log10(self.long_prior))
 
 
 def text_tokens(text: str) -> np.ndarray:
@@ -251,9 +254,9 @@ def score_shard(common: Common, total: float, priors: tuple[float, float], shard
     lengths = lambda name: pc.binary_length(shard.column(name)).to_numpy()
     ids, sizes = join("ids", np.int64), lengths("ids") // 8
     packed, near, far = join("texts", np.uint16), join("near", np.uint32), join("far", np.uint32)
-    text = (packed >> 1) + np.repeat(np.cumsum(sizes) - sizes, lengths("texts") // 2)
+    text = (packed >> 1) + np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), lengths("texts") // 2)
     different, number = np.unique(join("words", np.uint64), return_inverse=True)
-    word = np.repeat(number, join("counts", np.uint32))
+    word = np.repeat(number.astype(np.int32), join("counts", np.uint32))
     learnt = (packed & 1) > 0
     count = np.bincount(word[learnt], minlength=len(different)).astype(float)
     is_common, at = common.places(different)
@@ -262,9 +265,10 @@ def score_shard(common: Common, total: float, priors: tuple[float, float], shard
     # As the context of the next word, a word divides that one's share by its own count. Nothing follows an end.
     long = np.zeros(len(different), bool)
     long[is_common] = common.context[at[is_common]] > 0
-    divides = np.where(long[word], trie.contexts(word, near), np.log10(count + priors[0])[word])
+    share, context = trie.score(word, near, far)
+    divides = np.where(long[word], context, np.log10(count + priors[0])[word])
     divides[(different == END)[word]] = 0.0
-    sums = [np.bincount(text, w, len(ids)) for w in (None, (count > 0)[word], np.log10(count + 1)[word], trie.shares(word, near, far) - divides)]
+    sums = [np.bincount(text, w, len(ids)) for w in (None, (count > 0)[word], np.log10(count + 1)[word], share - divides)]
     # One row for each slice of texts, with a list entry for each text that has a word here.
     offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
     columns = [ids, *[x.astype(t) for x, t in zip(sums, (np.int32, np.int32, float, float))]]
