@@ -34,7 +34,37 @@ def test_equals_brute_force(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", repeats.F.lit("old")).repartition(5)
     found = repeats.remove_repeats(df).collect()
     assert {r.id: (r.n_removed, r.kept) for r in found} == expected(rows, 20)
-    assert all(sum(s.end - s.start for s in r.repeats) == r.n_removed for r in found)
+    words = {i: (text or "").split() for i, text in rows}
+    for r in found:
+        assert sum(s.end - s.start for s in r.repeats) == r.n_removed
+        assert all(a.end <= b.start for a, b in zip(r.repeats, r.repeats[1:]))
+        for s in r.repeats:
+            assert (s.source, s.source_start) < (r.id, s.start)
+            assert words[s.source][s.source_start : s.source_start + s.end - s.start] == words[r.id][s.start : s.end]
+
+
+def test_factors_follow_one_text_and_reach_furthest():
+    # Windows of 3 words. Text 1 holds the windows at 0 to 3; text 2 those at 4 and 5; text 3 that at 6.
+    copies = [(0, 2, 1, 10), (2, 2, 1, 12), (5, 1, 2, 31), (4, 1, 2, 30), (6, 1, 3, 0)]
+    assert repeats.parse(copies, 20, 3) == [(0, 6, 1, 10), (6, 9, 3, 0)]
+    assert repeats.parse([(0, 1, 1, 0), (3, 1, 1, 3)], 20, 3) == [(0, 3, 1, 0), (3, 6, 1, 3)]
+    assert repeats.parse([], 20, 3) == []
+
+
+def test_a_passage_copied_whole_is_one_factor(spark):
+    draw = random.Random(3)
+    some = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    passage = some(400)
+    df = spark.createDataFrame([(1, " ".join(some(50) + passage + some(30))), (2, " ".join(some(7) + passage[5:395] + some(9)))], "doc_id long, text string")
+    (row,) = repeats.remove_repeats(df).collect()
+    assert (row.id, [tuple(s) for s in row.repeats]) == (2, [(7, 397, 1, 55)])
+
+
+def test_repeated_rows_copy_nothing_from_themselves(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(1, long), (1, long)], "doc_id long, text string")
+    assert repeats.remove_repeats(df.coalesce(1)).count() == 0
+    assert repeats.remove_repeats(df.repartition(2)).count() == 0
 
 
 def test_nulls_repeated_ids_and_no_texts(spark):
