@@ -104,7 +104,24 @@ def model_columns(features: Sequence[str]) -> list[str]:
 def score_log_density(
     df: DataFrame, model: DataFrame, features: Sequence[str], keys: Sequence[str] = (), out: str = "score"
 ) -> DataFrame:
-    """Add ``out``: each row's log density under its group's model."""
+    """Add ``out``: each row's log density under its group's model.
+
+    With ``keys`` a row adds up only the features that its model uses, which are listed in one column: a column
+    expression over every feature of every model is more code than the JVM compiles.
+    """
+    if keys:
+        term = lambda i, f: F.when(
+            F.col(f"keep_{f}") & ~F.col(f"ignored_{f}"),
+            F.struct(F.lit(i).alias("place"), F.col(f"mean_{f}").alias("mean"), F.col(f"var_{f}").alias("variance"), F.log(f"var_{f}").alias("log")),
+        )
+        terms = F.filter(F.array(*[term(i, f) for i, f in enumerate(features)]), lambda t: t.isNotNull())
+        d = join_small(df.withColumn("_values", F.array(*features)), model.select(*keys, "k", terms.alias("_terms")), keys)
+
+        def add(total: Column, t: Column) -> Column:
+            away = F.get("_values", t["place"]) - t["mean"]
+            return total + (t["log"] + away * away / t["variance"])
+
+        return d.withColumn(out, log_density_of(F.col("k"), [F.aggregate("_terms", F.lit(0.0), add)])).drop("_values", "_terms", "k")
     cols = model_columns(features)
     return join_small(df, model, keys, cols).withColumn(out, log_density_expr(features)).drop(*cols)
 

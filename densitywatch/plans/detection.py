@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from densitywatch.functions.codes import RECORD_TYPES, TYPE_CODES, account_code, type_code
-from densitywatch.functions.hashing import uniform_draw
+from densitywatch.functions.hashing import draw_limit, hash_order
 from densitywatch.functions.powers import DEFAULT_SKIP, EXPONENT_BY_FEATURE, FEATURES, kept_positions, powered
 from densitywatch.operators import evaluate, gaussian, sampling, threshold
 from densitywatch.session import checkpointed, small_table
@@ -171,6 +172,26 @@ def expand_runs(clean: DataFrame, spec: DataFrame) -> DataFrame:
     return clean.join(F.broadcast(spec), clean["type_code"] == spec["_type_code"]).drop("_type_code")
 
 
+def with_powers(clean: DataFrame, requests: Sequence[RunRequest], exponents: dict[str, float] | None = None) -> DataFrame:
+    """Add ``pow_<f>``, the value raised to its exponent, for each feature ``f`` that a run with powers keeps.
+
+    This happens once for each clean row, not once for each run that uses it. Raw values stay where a run without powers keeps them.
+    """
+    used = EXPONENT_BY_FEATURE | (exponents or {})
+    in_powers, raw = union_features([r for r in requests if r.powers]), union_features([r for r in requests if not r.powers])
+    unused = [f for f in in_powers if f not in raw and f != "type_code"]
+    return clean.withColumns({f"pow_{f}": powered(F.col(f), used[f]) for f in in_powers}).drop(*unused)
+
+
+def run_value(rows: DataFrame, feature: str) -> Column:
+    """The value of a feature as the run of each row uses it; ``rows`` are those of :func:`with_powers`, once per run."""
+    if f"pow_{feature}" not in rows.columns:
+        return F.col(feature).cast("double")
+    if feature == "type_code" or feature in rows.columns:
+        return F.when(F.col("_powers"), F.col(f"pow_{feature}")).otherwise(F.col(feature).cast("double"))
+    return F.col(f"pow_{feature}")
+
+
 def with_features(
     rows: DataFrame,
     features: Sequence[str],
@@ -193,24 +214,35 @@ def with_features(
     return rows.withColumns(exprs)
 
 
-def assign_splits(rows: DataFrame, keys: Sequence[str], any_exact: bool, any_sampled: bool) -> DataFrame:
-    """Add ``split`` per the run settings carried on each row (``_tn`` .. ``_cf``, ``_seed``, ``_exact``)."""
+def assign_splits(rows: DataFrame, keys: Sequence[str], exact: bool) -> DataFrame:
+    """Add ``split`` per the run settings carried on each row (``_tn`` .. ``_cf``, ``_seed``), for runs that all split alike.
+
+    Sampled splits compare each row's hash with the limits that :func:`draw_limits` adds to the request table.
+    """
     fraud = F.col("is_fraud") == 1
-    d = rows.withColumn("_p", F.when(fraud, F.col("_tf")).otherwise(F.col("_tn")))
-    d = d.withColumn("_q", F.when(fraud, F.col("_cf")).otherwise(F.col("_cn")))
-    u = uniform_draw("txn_id", F.col("_seed"))
-    sampled = F.when(u < F.col("_p"), "train").when(u < F.col("_p") + F.col("_q"), "cross").otherwise("test")
-    if any_exact:
+    if exact:
+        d = rows.withColumn("_p", F.when(fraud, F.col("_tf")).otherwise(F.col("_tn")))
+        d = d.withColumn("_q", F.when(fraud, F.col("_cf")).otherwise(F.col("_cn")))
         a = F.floor(F.col("_p") * F.col("n"))
         b = F.floor(F.col("_q") * F.col("n"))
-        d = sampling.rank_labels(
-            d, list(keys) + ["is_fraud", "_p", "_q", "_seed", "_exact"], "txn_id", F.col("_seed"), [a, a + b], sampling.SPLITS
-        )
-        if any_sampled:
-            d = d.withColumn("split", F.when(F.col("_exact"), F.col("split")).otherwise(sampled))
-    else:
-        d = d.withColumn("split", sampled)
-    return d.drop("_p", "_q")
+        d = sampling.rank_labels(d, [*keys, "is_fraud", "_p", "_q", "_seed"], "txn_id", F.col("_seed"), [a, a + b], sampling.SPLITS)
+        return d.drop("_p", "_q")
+    # Exploding one value keeps filters on the split behind the hash, so that a row is hashed only once.
+    d = rows.select("*", F.explode(F.array(hash_order("txn_id", F.col("_seed")))).alias("_h"))
+    train, cross = [F.when(fraud, F.col(f"_{s}_fraud")).otherwise(F.col(f"_{s}_normal")) for s in ("train", "cross")]
+    return d.withColumn("split", F.when(F.col("_h") < train, "train").when(F.col("_h") < cross, "cross").otherwise("test")).drop("_h")
+
+
+def draw_limits(spec: DataFrame) -> DataFrame:
+    """The request table with the hashes at which each class's train and cross rows end, for runs with a sampled split."""
+    return spec.withColumns(
+        {
+            "_train_normal": draw_limit(F.col("_tn")),
+            "_train_fraud": draw_limit(F.col("_tf")),
+            "_cross_normal": draw_limit(F.col("_tn") + F.col("_cn")),
+            "_cross_fraud": draw_limit(F.col("_tf") + F.col("_cf")),
+        }
+    )
 
 
 def detect(
@@ -242,18 +274,19 @@ def detect(
     reqs = [r for _, r in requests]
     feats = union_features(reqs)
     spec = request_table(spark, requests, keys)
+    clean = with_powers(clean, reqs, exponents)
     if materialize is True:
         clean = checkpointed(clean)
     elif materialize:
         clean = materialize(clean)
-    rows = with_features(expand_runs(clean, spec), feats, F.col("_powers"), encoded=True, exponents=exponents)
     keep_cols = [f"keep_{f}" for f in feats]
-    rows = rows.select(
-        *keys, "txn_id", "is_fraud", *carry, *feats, "_seed", "_tn", "_tf", "_cn", "_cf", "_exact", *keep_cols
-    )
-    any_exact = any(r.exact for r in reqs)
-    any_sampled = any(not r.exact for r in reqs)
-    split_rows = assign_splits(rows, keys, any_exact, any_sampled).drop("_seed", "_tn", "_tf", "_cn", "_cf", "_exact")
+    parts = []
+    for exact in sorted({r.exact for r in reqs}):
+        rows = expand_runs(clean, draw_limits(spec.filter(F.col("_exact") == exact)))
+        rows = assign_splits(rows, keys, exact)
+        values = [run_value(rows, f).alias(f) for f in feats]
+        parts.append(rows.select(*keys, "txn_id", "is_fraud", *carry, *values, *keep_cols, "split"))
+    split_rows = reduce(DataFrame.unionByName, parts)
 
     model = small_table(
         gaussian.fit_gaussian(

@@ -1,9 +1,12 @@
 """Physical plans: no Python evaluation, pruned scans, and no whole-class windows over rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
-from densitywatch.plans import detection, ingest, scoring, transactions
+from densitywatch.functions.hashing import draw_limit, hash_order, uniform_draw
+from densitywatch.operators import gaussian
+from densitywatch.plans import detection, ingest, runs, scoring, transactions
 from densitywatch.session import checkpointed
 from densitywatch.sources import feed
 from densitywatch.sources import transfers as tx
@@ -74,3 +77,25 @@ def test_runs_stage_the_clean_rows_once(spark, d):
 def test_clean_transfers_are_hash_aggregated(spark, d):
     text = plan_text(tx.clean_transfers(read_table(spark, d, "transfers")))
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_code_for_batches_of_runs_is_small_enough_to_compile(spark, d):
+    """The JVM leaves methods of more than 8,000 bytes uncompiled, which makes each row many times as slow."""
+    det = runs.config_detection(spark, d)
+    scores = det.scored.groupBy(*det.keys, "split").agg(F.min("score"), F.max("score"), F.count_if(F.col("is_fraud") == 1))
+    fitted = gaussian.fit_gaussian(det.split_rows.where("split = 'train'"), det.features, det.keys)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (scores, fitted):
+            parts = df.select("*")._jdf.queryExecution().debug().codegenToSeq()
+            sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_sampled_splits_follow_the_draws(spark):
+    """Comparing hashes with a limit as text gives the split that the draws give, also for shares of 0 and 1."""
+    rows = spark.range(3000).crossJoin(spark.createDataFrame([(s,) for s in (0.0, 0.1, 0.6, 0.6 + 0.2, 1.0, 1.2)], "share double"))
+    wrong = rows.where((uniform_draw("id", 7) < F.col("share")) != (hash_order("id", 7) < draw_limit(F.col("share"))))
+    assert wrong.count() == 0
