@@ -205,6 +205,17 @@ def test_feed_stream_takes_the_rest_of_a_split_delivery(spark, tmp_path):
     assert st.stream_feed_ingest(spark, landing, out, ck).count() == 2
 
 
+def test_lines_of_one_arriving_file_are_parsed_in_several_tasks(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    line = "1,PAYMENT,120.50,C101,900.00,779.50,M201,0.0,0.0,0,0"  # made up for the test
+    rows = [(k, "a", k, T0, line if k % 2 else "n/a") for k in range(1, 201)]
+    _land(_lines(spark, rows), landing, "f1", 1_700_000_000)
+    records = st.stream_feed_ingest(spark, landing, out, ck)
+    assert records.count() == 100 and spark.read.parquet(out + "/rejects").count() == 100
+    assert records.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_full_covariance_density_does_not_depend_on_units(spark):
     values = np.random.default_rng(0).normal(size=(60, 3))
     train = spark.createDataFrame((values * [1e-3, 1.0, 1e9]).tolist(), ["a", "b", "c"])
