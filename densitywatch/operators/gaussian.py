@@ -106,22 +106,24 @@ def score_log_density(
 ) -> DataFrame:
     """Add ``out``: each row's log density under its group's model.
 
-    With ``keys`` a row adds up only the features that its model uses, which are listed in one column: a column
-    expression over every feature of every model is more code than the JVM compiles.
+    With ``keys`` the mean, variance and its logarithm are attached only where a model uses the feature: whether it is
+    kept and whether it is ignored are settled once a model, not once a row.
     """
     if keys:
-        term = lambda i, f: F.when(
-            F.col(f"keep_{f}") & ~F.col(f"ignored_{f}"),
-            F.struct(F.lit(i).alias("place"), F.col(f"mean_{f}").alias("mean"), F.col(f"var_{f}").alias("variance"), F.log(f"var_{f}").alias("log")),
-        )
-        terms = F.filter(F.array(*[term(i, f) for i, f in enumerate(features)]), lambda t: t.isNotNull())
-        d = join_small(df.withColumn("_values", F.array(*features)), model.select(*keys, "k", terms.alias("_terms")), keys)
-
-        def add(total: Column, t: Column) -> Column:
-            away = F.get("_values", t["place"]) - t["mean"]
-            return total + (t["log"] + away * away / t["variance"])
-
-        return d.withColumn(out, log_density_of(F.col("k"), [F.aggregate("_terms", F.lit(0.0), add)])).drop("_values", "_terms", "k")
+        used = {f: F.col(f"keep_{f}") & ~F.col(f"ignored_{f}") for f in features}
+        settled = [
+            F.when(used[f], value).alias(f"_{name}_{f}")
+            for f in features
+            for name, value in (("mean", F.col(f"mean_{f}")), ("var", F.col(f"var_{f}")), ("log", F.log(f"var_{f}")))
+        ]
+        d = join_small(df, model.select(*keys, "k", *settled), keys)
+
+        def term(f: str) -> Column:
+            away = F.col(f) - F.col(f"_mean_{f}")
+            return F.when(F.col(f"_var_{f}").isNotNull(), F.col(f"_log_{f}") + away * away / F.col(f"_var_{f}")).otherwise(F.lit(0.0))
+
+        unused = [f"_{name}_{f}" for f in features for name in ("mean", "var", "log")]
+        return d.withColumn(out, log_density_of(F.col("k"), [term(f) for f in features])).drop("k", *unused)
     cols = model_columns(features)
     return join_small(df, model, keys, cols).withColumn(out, log_density_expr(features)).drop(*cols)
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from densitywatch.functions.codes import RECORD_TYPES, TYPE_CODES, account_code, type_code
-from densitywatch.functions.hashing import draw_limit, hash_order
+from densitywatch.functions.hashing import DRAW_DIGITS, draw_limit, hash_order
 from densitywatch.functions.powers import DEFAULT_SKIP, EXPONENT_BY_FEATURE, FEATURES, kept_positions, powered
 from densitywatch.operators import evaluate, gaussian, sampling, threshold
 from densitywatch.session import checkpointed, small_table
@@ -65,6 +65,9 @@ class RunRequest:
     def kept(self) -> list[int]:
         return kept_positions(list(self.skip))
 
+    def run_ids(self) -> Sequence[int]:
+        return range(self.runs) if self.only_runs is None else self.only_runs
+
     def record_types(self) -> list[str]:
         return list(RECORD_TYPES) if "ALL" in self.types else [t for t in RECORD_TYPES if t in self.types]
 
@@ -123,10 +126,11 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
     """
     feats = union_features([r for _, r in requests])
     own_keys = [k for k in keys if k != "txn_type"]
+    places = {t: {seed: i for i, seed in enumerate(seeds)} for t, seeds in draw_seeds([r for _, r in requests]).items()}
     rows = []
     for key_vals, r in requests:
         kept = {FEATURES[p] for p in r.kept()}
-        for run in range(r.runs) if r.only_runs is None else r.only_runs:
+        for run in r.run_ids():
             base = dict(key_vals)
             if "run_id" in keys:
                 base["run_id"] = run
@@ -141,6 +145,7 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
                     float(r.cross_fraud),
                     bool(r.powers),
                     bool(r.exact),
+                    None if r.exact else places[t][r.seed + run],
                 ] + [f in kept for f in feats]
                 rows.append(row)
     if len(rows) > MAX_RUN_GROUPS * len(RECORD_TYPES):
@@ -158,12 +163,36 @@ def request_table(spark, requests: Sequence[tuple[dict, RunRequest]], keys: Sequ
             T.StructField("_cf", T.DoubleType()),
             T.StructField("_powers", T.BooleanType()),
             T.StructField("_exact", T.BooleanType()),
+            T.StructField("_place", T.IntegerType()),
         ]
         + [T.StructField(f"keep_{f}", T.BooleanType()) for f in feats]
     )
     return spark.createDataFrame(rows, schema)
 
 
+def draw_seeds(requests: Sequence[RunRequest]) -> dict[str, list[int]]:
+    """For each record type, the different seeds of the runs that use it and have a sampled split."""
+    seeds: dict[str, set[int]] = {}
+    for r in requests:
+        for t in r.record_types() if not r.exact else []:
+            seeds.setdefault(t, set()).update(r.seed + run for run in r.run_ids())
+    return {t: sorted(found) for t, found in seeds.items()}
+
+
+def with_draws(clean: DataFrame, requests: Sequence[RunRequest]) -> DataFrame:
+    """Add ``_draws``: the digits that decide a row's sampled split, one text for each seed of :func:`draw_seeds`.
+
+    A row is hashed once for each seed, however many runs share the seed and however many steps read the split.
+    """
+    by_type = draw_seeds(requests)
+    if not by_type:
+        return clean
+    seeds = F.lit(None).cast("array<bigint>")
+    for t, found in by_type.items():
+        seeds = F.when(F.col("type_code") == TYPE_CODES[t], F.array(*[F.lit(s).cast("bigint") for s in found])).otherwise(seeds)
+    return clean.withColumn("_draws", F.transform(seeds, lambda s: F.substring(hash_order("txn_id", s), 1, DRAW_DIGITS)))
+
+
 def expand_runs(clean: DataFrame, spec: DataFrame) -> DataFrame:
     """Each row once per run that uses its type, with that run's settings.
 
@@ -217,7 +246,8 @@ def with_features(
 def assign_splits(rows: DataFrame, keys: Sequence[str], exact: bool) -> DataFrame:
     """Add ``split`` per the run settings carried on each row (``_tn`` .. ``_cf``, ``_seed``), for runs that all split alike.
 
-    Sampled splits compare each row's hash with the limits that :func:`draw_limits` adds to the request table.
+    Sampled splits compare the row's draw for the run's seed, from :func:`with_draws`, with the limits that
+    :func:`draw_limits` adds to the request table.
     """
     fraud = F.col("is_fraud") == 1
     if exact:
@@ -227,10 +257,9 @@ def assign_splits(rows: DataFrame, keys: Sequence[str], exact: bool) -> DataFram
         b = F.floor(F.col("_q") * F.col("n"))
         d = sampling.rank_labels(d, [*keys, "is_fraud", "_p", "_q", "_seed"], "txn_id", F.col("_seed"), [a, a + b], sampling.SPLITS)
         return d.drop("_p", "_q")
-    # Exploding one value keeps filters on the split behind the hash, so that a row is hashed only once.
-    d = rows.select("*", F.explode(F.array(hash_order("txn_id", F.col("_seed")))).alias("_h"))
+    draw = F.get("_draws", F.col("_place"))
     train, cross = [F.when(fraud, F.col(f"_{s}_fraud")).otherwise(F.col(f"_{s}_normal")) for s in ("train", "cross")]
-    return d.withColumn("split", F.when(F.col("_h") < train, "train").when(F.col("_h") < cross, "cross").otherwise("test")).drop("_h")
+    return rows.withColumn("split", F.when(draw < train, "train").when(draw < cross, "cross").otherwise("test"))
 
 
 def draw_limits(spec: DataFrame) -> DataFrame:
@@ -274,7 +303,7 @@ def detect(
     reqs = [r for _, r in requests]
     feats = union_features(reqs)
     spec = request_table(spark, requests, keys)
-    clean = with_powers(clean, reqs, exponents)
+    clean = with_draws(with_powers(clean, reqs, exponents), reqs)
     if materialize is True:
         clean = checkpointed(clean)
     elif materialize:

@@ -99,3 +99,27 @@ def test_sampled_splits_follow_the_draws(spark):
     rows = spark.range(3000).crossJoin(spark.createDataFrame([(s,) for s in (0.0, 0.1, 0.6, 0.6 + 0.2, 1.0, 1.2)], "share double"))
     wrong = rows.where((uniform_draw("id", 7) < F.col("share")) != (hash_order("id", 7) < draw_limit(F.col("share"))))
     assert wrong.count() == 0
+
+
+def test_sampled_runs_read_draws_made_once_for_each_seed(spark, d):
+    """Rows are hashed when they are staged; later steps neither hash them again nor evaluate lambdas for each run."""
+    requests = [
+        ({"config_id": 1}, detection.RunRequest(exact=False, runs=3, seed=5)),
+        ({"config_id": 2}, detection.RunRequest(exact=False, types=("ALL",), seed=6)),
+        ({"config_id": 3}, detection.RunRequest(exact=False, types=("CASH_OUT", "TRANSFER"), seed=2, cross_normal=0.4)),
+    ]
+    clean = detection.clean_for_runs(read_table(spark, d, "transfers"), [r for _, r in requests])
+    det = detection.detect(clean, requests, keys=["config_id", "run_id"])
+    text = plan_text(det.scored)
+    assert "md5(" not in text and "lambda" not in text
+
+    seeds = {(1, 0): 5, (1, 1): 6, (1, 2): 7, (2, 0): 6, (3, 0): 2}
+    for (config, run), seed in seeds.items():
+        fraud, u = F.col("is_fraud") == 1, uniform_draw("txn_id", seed)
+        train = F.when(fraud, 0.0).otherwise(0.6)
+        cross = F.when(fraud, 0.7).otherwise(0.6 + (0.4 if config == 3 else 0.2))
+        expected = F.when(u < train, "train").when(u < cross, "cross").otherwise("test")
+        rows = det.split_rows.where((F.col("config_id") == config) & (F.col("run_id") == run))
+        types = {1: [3], 2: [1, 2, 3, 4, 5], 3: [2, 3]}[config]
+        assert rows.count() == clean.where(F.col("type_code").isin(types)).count()
+        assert rows.where(F.col("split") != expected).count() == 0
