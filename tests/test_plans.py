@@ -94,6 +94,16 @@ def test_code_for_batches_of_runs_is_small_enough_to_compile(spark, d):
         spark.conf.unset("spark.sql.adaptive.enabled")
 
 
+def test_code_for_parsing_lines_is_small_enough_to_compile(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "1,CASH_OUT,1,C1,1,0,C2,0,1,0,0")], "file_name string, line_no int, line string")
+    parsed = feed.check_lines(lines).select(
+        "file_name", "line_no", "line", "reason", *feed.typed_fields(), F.when(F.col("reason").isNull(), "record").otherwise("reject")
+    )
+    parts = parsed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+    assert sizes and max(sizes) < 8000
+
+
 def test_sampled_splits_follow_the_draws(spark):
     """Comparing hashes with a limit as text gives the split that the draws give, also for shares of 0 and 1."""
     rows = spark.range(3000).crossJoin(spark.createDataFrame([(s,) for s in (0.0, 0.1, 0.6, 0.6 + 0.2, 1.0, 1.2)], "share double"))
@@ -101,14 +111,21 @@ def test_sampled_splits_follow_the_draws(spark):
     assert wrong.count() == 0
 
 
-def test_sampled_runs_read_draws_made_once_for_each_seed(spark, d):
+def test_sampled_runs_read_draws_made_once_for_each_seed(spark):
     """Rows are hashed when they are staged; later steps neither hash them again nor evaluate lambdas for each run."""
     requests = [
         ({"config_id": 1}, detection.RunRequest(exact=False, runs=3, seed=5)),
         ({"config_id": 2}, detection.RunRequest(exact=False, types=("ALL",), seed=6)),
         ({"config_id": 3}, detection.RunRequest(exact=False, types=("CASH_OUT", "TRANSFER"), seed=2, cross_normal=0.4)),
     ]
-    clean = detection.clean_for_runs(read_table(spark, d, "transfers"), [r for _, r in requests])
+    clean = spark.range(3000).selectExpr(
+        "id AS txn_id",
+        "CAST(1 + id % 5 AS INT) AS type_code",
+        "CAST(id % 7 = 0 AS INT) AS is_fraud",
+        "CAST(id % 700 AS DOUBLE) AS step",
+        "CAST(id * 3 % 1000 AS DOUBLE) AS old_balance_orig",
+        "CAST(id * 7 % 900 AS DOUBLE) AS new_balance_orig",
+    )
     det = detection.detect(clean, requests, keys=["config_id", "run_id"])
     text = plan_text(det.scored)
     assert "md5(" not in text and "lambda" not in text
